@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowlens.operators.common import sorted_top_k_structs
+from flowlens.session import ship_library
 
 
 def zscores(alerts: DataFrame, feats: DataFrame, profile: DataFrame, features: list[str], k: int = 10) -> DataFrame:
@@ -69,6 +70,7 @@ def nearest_neighbours(points_pdf, id_col: str, vec_col: str, k: int, spark) ->
             if out:
                 yield pd.concat(out, ignore_index=True)
 
+    ship_library(spark)
     return queries.mapInPandas(rank, NEIGHBOUR_SCHEMA)
 
 

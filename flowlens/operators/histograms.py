@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowlens.operators.common import attach_group_stats
+from flowlens.session import ship_library
 
 
 def _with_group(df: DataFrame, keys: list[str]):
@@ -140,4 +141,5 @@ def gaussian_kde(df: DataFrame, value: str, keys: list[str], points: int = 200,
         out["density"] = dens
         return out
 
+    ship_library(df.sparkSession)
     return packed.groupBy(*keys).applyInPandas(density, schema=schema)

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flowlens.session import ship_library
+
 _TWO53 = float(2 ** 53)
 
 
@@ -120,6 +122,7 @@ def resample_with_replacement(df: DataFrame, id_col: str, label: str, draws: int
         out = pd.DataFrame({"row_no": pdf["row_no"].to_numpy(), "label_bin": k, "copies": copies.astype(np.int64)})
         return out[out["copies"] > 0]
 
+    ship_library(df.sparkSession)
     return work.groupBy("label_bin", "__b").applyInPandas(draw_bucket, COPIES_SCHEMA)
 
 

@@ -75,3 +75,36 @@ def variance_screen(benign: DataFrame, features: list[str], key: str = "model_ke
     long = wide.unpivot([key], features, "feature", "variance")
     dropped = F.when(F.col("variance").isNull() | (F.col("variance") <= threshold), 1).otherwise(0).cast("int")
     return long.select(key, "feature", "variance", dropped.alias("dropped"))
+
+
+def fit_robust_scaler_by(df: DataFrame, features: list[str], key: str | None = None) -> DataFrame:
+    """Wide scaler parameters, one row per model key: ``<f>__median`` and ``<f>__scale``."""
+    g = [key] if key else []
+    aggs = [F.percentile(F.col(f), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f) for f in features]
+    wide = df.groupBy(*g).agg(*aggs)
+    cols = []
+    for f in features:
+        iqr = F.col(f)[2] - F.col(f)[0]
+        cols += [F.col(f)[1].alias(f"{f}__median"), F.when(iqr == 0, F.lit(1.0)).otherwise(iqr).alias(f"{f}__scale")]
+    return wide.select(*g, *cols)
+
+
+def apply_robust_scaler(df: DataFrame, params: DataFrame, features: list[str], key: str | None = None,
+                        zeroed: dict | None = None, prefix: str | None = None) -> DataFrame:
+    """(x - median) / scale of each feature under its model (params are broadcast, a row per model).
+
+    Features are replaced, or with ``prefix`` added as new columns next to the
+    raw ones. ``zeroed`` maps model key -> features left out of that model;
+    they become 0.
+    """
+    joined = df.join(F.broadcast(params), on=key, how="left") if key else df.crossJoin(F.broadcast(params))
+    out = []
+    for f in features:
+        v = (F.col(f) - F.col(f"{f}__median")) / F.col(f"{f}__scale")
+        if zeroed:
+            dropped = [k for k, fs in zeroed.items() if f in fs]
+            if dropped:
+                v = F.when(F.col(key).isin(dropped), F.lit(0.0)).otherwise(v)
+        out.append(v.alias(f"{prefix}{f}" if prefix else f))
+    keep = list(df.columns) if prefix else [c for c in df.columns if c not in features]
+    return joined.select(*keep, *out)

@@ -62,3 +62,40 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Register the configured checkpoint root with the SparkContext for ``DataFrame.checkpoint``."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
+_SHIPPED: set = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make ``flowlens`` importable by Python workers (once per SparkContext).
+
+    Jobs that run Python on executors (forest building and scoring, SHAP,
+    resampling) reference library functions. The package is zipped and added
+    with ``addPyFile``; the zip goes below the shared checkpoint folder on a
+    cluster, or into a fresh temporary folder when the master is local. Nothing
+    is shipped when workers can already import the package (an installed one).
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    ident = sc.applicationId
+    if ident in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    if sc.master.startswith("local"):
+        target_dir = tempfile.mkdtemp(prefix="flowlens-lib-")
+    else:
+        target_dir = scratch_path(spark, "flowlens-lib")
+        os.makedirs(target_dir, exist_ok=True)
+    target = os.path.join(target_dir, "flowlens.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(ident)
