@@ -233,3 +233,6 @@ WITH top AS ({TOP_ALERT_SET_SQL}), lf AS ({ALERT_LOF_SQL})
 SELECT top.top_index, top.row_no, top.rerank_score, top.if_score, lf.lof_score, top.label_bin
 FROM top LEFT JOIN lf USING (top_index)
 """
+
+SCORE_EXPORT_SQL = """
+SELECT row_no, detector, if_score, if_flag, rerank_score, scored_at::TIMESTAMP AS scored_at FROM score_exports"""

@@ -45,6 +45,8 @@ SELECT g.minute, coalesce(flows, 0) AS flows, coalesce(volume, 0) AS volume, coa
 FROM g LEFT JOIN m USING (minute)
 """
 
+STREAM_TIMELINE_SQL = f"SELECT * FROM ({TRAFFIC_TIMELINE_SQL}) WHERE flows > 0"
+
 DATASET_PROFILE_SQL = """
 SELECT 'cic' AS source, count(*) AS n_rows, count(*) - count(DISTINCT row_no) AS n_repeated,
   count(*) FILTER (WHERE Label = 'BENIGN') AS n_strict_benign,
