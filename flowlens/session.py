@@ -70,11 +70,10 @@ _SHIPPED: set = set()
 def ship_library(spark: SparkSession) -> None:
     """Make ``flowlens`` importable by Python workers (once per SparkContext).
 
-    Jobs that run Python on executors (forest building and scoring, SHAP,
-    resampling) reference library functions. The package is zipped and added
-    with ``addPyFile``; the zip goes below the shared checkpoint folder on a
-    cluster, or into a fresh temporary folder when the master is local. Nothing
-    is shipped when workers can already import the package (an installed one).
+    Jobs that run Python on executors reference library functions. The package
+    is zipped into a fresh temporary folder of the driver and registered with
+    ``addPyFile``; Spark then serves it to every executor, whatever file system
+    the cluster shares.
     """
     import os
     import tempfile
@@ -85,11 +84,7 @@ def ship_library(spark: SparkSession) -> None:
     if ident in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    if sc.master.startswith("local"):
-        target_dir = tempfile.mkdtemp(prefix="flowlens-lib-")
-    else:
-        target_dir = scratch_path(spark, "flowlens-lib")
-        os.makedirs(target_dir, exist_ok=True)
+    target_dir = os.path.realpath(tempfile.mkdtemp(prefix="flowlens-lib-"))
     target = os.path.join(target_dir, "flowlens.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(pkg_dir):
