@@ -211,7 +211,7 @@ def test_shared_passages(spark, odd):
         (r["other_id"], r["other_from"], r["other_to"]) for r in found]
     assert {s[0] for s in sides} == {0, 1, 2, 3, *range(7, 37)}
     assert {(0, 100, 160), (1, 0, 60), (2, 7, 87), (3, 200, 280)} <= set(sides)
-    assert len(found) == 31 + 1
+    assert len(found) == 31 + 30 + 1  # of 32 texts with the first passage, each is compared with two
     assert {r["doc_id"] for r in passages.shared_passages(odd).collect()} == set()
     assert passages.shared_passages(odd.limit(0)).count() == 0
 
