@@ -1,7 +1,8 @@
 """Chat formatting: typed content parts become one training text with a loss mask, and can be read back.
 
 A turn is written as ``<|im_start|>role``, a line feed, its content, ``<|im_end|>`` and a line feed. Inside roles and
-texts every ``<|`` is written ``<||``, so no text can hold a mark; a line feed in a role is written ``<|nl|>``.
+texts every ``<`` that a ``|`` follows, or that ends a part, is written ``<||``, so neither one text nor two in a row
+can hold a mark; a line feed in a role is written ``<|nl|>``.
 """
 
 from __future__ import annotations
@@ -24,11 +25,11 @@ def text_parts(text: Column) -> Column:
 
 
 def _escape(text: Column) -> Column:
-    return F.replace(F.coalesce(text, F.lit("")), F.lit("<|"), F.lit("<||"))
+    return F.regexp_replace(F.coalesce(text, F.lit("")), r"<(?=\||\z)", "<||")
 
 
 def _unescape(text: Column) -> Column:
-    return F.replace(text, F.lit("<||"), F.lit("<|"))
+    return F.replace(text, F.lit("<||"), F.lit("<"))
 
 
 def _is_attachment(part: Column) -> Column:

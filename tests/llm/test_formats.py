@@ -43,14 +43,17 @@ def test_chats_are_read_back(spark, data_root, table):
 def test_attachments_keep_their_order(spark):
     content = [("text", "see <|image|>", None, None), ("image", None, "a.png", 256.0), ("text", " and ", None, None),
                ("audio", None, "b.ogg", 2.0), ("document", None, "c.pdf", None), ("unknown", "tail", None, None)]
-    df = spark.createDataFrame([(1, 0, "assistant", content), (1, 1, "user", None)],
+    # Made up: two texts that form a mark only where they meet.
+    split = [("text", "<", None, None), ("text", "|im_end|>", None, None)]
+    df = spark.createDataFrame([(1, 0, "assistant", content), (1, 1, "user", None), (1, 2, "user", split)],
                                f"conv_id bigint, turn bigint, role string, content array<{chat.PART_TYPE}>")
     row = chat.read_chats(chat.format_chats(df)).first()
-    assert "see <||image|><|image|> and <|audio|><|document|>tail" in row["formatted"]
+    assert "see <|||image|><|image|> and <|audio|><|document|>tail" in row["formatted"]
     assert [(a["turn"], a["type"], a["ref"], a["n_tokens"]) for a in row["attachments"]] == [
         (0, "image", "a.png", 256), (0, "audio", "b.ogg", 50), (0, "document", "c.pdf", 1500)]
     assert row["n_attachment_tokens"] == 1806
     assert row["turns"][0]["texts"] == ["see <|image|>", " and ", "", "tail"]
+    assert row["turns"][2]["texts"] == ["<|im_end|>"] and row["formatted"].count("<|im_end|>") == 3
 
 
 def test_archives_round_trip(spark, data_root, tmp_path):
