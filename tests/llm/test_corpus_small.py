@@ -216,6 +216,21 @@ def test_shared_passages(spark, odd):
     assert passages.shared_passages(odd.limit(0)).count() == 0
 
 
+def test_passages_of_common_sentences_and_repeats_are_found(spark):
+    import random
+    rng = random.Random(7)
+    sentences = [" ".join(f"w{rng.randrange(5000)}" for _ in range(20)) for _ in range(12)]
+    passage = " ".join(sentences[:4])
+    # Made up: many texts hold single sentences of the passage, two hold all of it, one of these three times.
+    docs = [" ".join(f"x{i}w{j}" for j in range(40)) + " " + sentences[i % 12] for i in range(120)]
+    docs += ["start here " + passage, " and ".join([passage] * 3)]
+    found = passages.shared_passages(spark.createDataFrame(list(enumerate(docs)), "doc_id bigint, text string")).collect()
+    sides = {(r["doc_id"], r["from_word"], r["to_word"]) for r in found} | {
+        (r["other_id"], r["other_from"], r["other_to"]) for r in found}
+    assert {s[0] for s in sides} == {120, 121}
+    assert {(120, 2, 82), (121, 0, 80), (121, 81, 161), (121, 162, 242)} <= sides
+
+
 def test_chains_skip_crossing_matches():
     chains = passages.best_chains([(0, 100), (5, 105), (9, 3), (12, 112), (400, 500)])
     assert chains[0] == [(0, 100), (5, 105), (12, 112)]
