@@ -39,6 +39,28 @@ def look_up(df: DataFrame, table: DataFrame, on: dict[str, str], how: str = "inn
     return joined if how in ("left_semi", "left_anti") else joined.drop(*[table[c] for c in on.values()])
 
 
+#: Rows, of 64 bits each, of the filter that :func:`likely_in` sends to every executor.
+FILTER_ROWS = 1 << 20
+
+
+def likely_in(df: DataFrame, key: str, table: DataFrame, hashes: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` may be among ``hashes`` of ``table``, so that a join after it shuffles fewer rows.
+
+    Both columns hold 64-bit hashes. Each sets or tests one of 64 * FILTER_ROWS bits; no match is lost, and few other
+    rows remain as long as ``table`` has fewer rows than bits. The filter has at most FILTER_ROWS rows at any size.
+    """
+    def row(hash_: Column) -> Column:
+        return hash_.bitwiseAND(F.lit(FILTER_ROWS - 1))
+
+    def bit(hash_: Column) -> Column:
+        return F.shiftrightunsigned(hash_, 58).cast("int")
+
+    bits = table.groupBy(row(F.col(hashes)).alias("__row")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit(F.col(hashes)))).alias("__bits"))
+    tested = F.call_function("shiftright", F.col("__bits"), bit(F.col(key))).bitwiseAND(F.lit(1)) == 1
+    return df.join(F.broadcast(bits), row(F.col(key)) == F.col("__row")).where(tested).drop("__row", "__bits")
+
+
 def without_lines(text: Column, lines: Column) -> Column:
     """``text`` without the lines whose 0-based numbers the array ``lines`` holds; null or empty removes nothing."""
     parts = F.split(text, "\n")
