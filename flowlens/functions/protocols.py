@@ -40,8 +40,7 @@ def static_code(protocol, trim: bool = False) -> Column:
     if trim:
         t = F.trim(t)
     digits = t.rlike("^[0-9]+$")
-    as_int = F.when(F.length(t) <= 18, t.try_cast("bigint"))
-    return F.coalesce(F.when(digits, as_int), F.element_at(_code_map(), t).cast("bigint"), F.lit(0)).cast("bigint")
+    return F.coalesce(F.when(digits, t.try_cast("bigint")), F.element_at(_code_map(), t).cast("bigint"), F.lit(0)).cast("bigint")
 
 
 def numeric_code(protocol) -> Column:

@@ -57,19 +57,26 @@ def sample_exact(df: DataFrame, n: int, id_col: str, seed: int = 42, group: list
 
 
 def quantile_split(df: DataFrame, id_col: str, group: list[str], share: float, seed: int = 42,
-                   accuracy: int = 100_000) -> DataFrame:
-    """DataFrame with ``__in`` = True for about ``share`` of each group's rows (by hash rank).
+                   ranges: int = 1 << 14) -> DataFrame:
+    """DataFrame with ``__in`` = True for the first ``share`` of each group's rows in hash order, rounded up.
 
-    The per-group hash threshold comes from ``approx_percentile`` (rank error at
-    most rows/accuracy), so the split stays within a fraction of a percent of
-    the share with no per-group sort.
+    Rows are counted per range of the hash; only the range that the share ends in is ranked. So the split is exact,
+    depends on neither partitioning nor row order, and sorts about one row in ``ranges``. Groups so small that the
+    share is less than half a row have none inside.
     """
-    data = df.withColumn("__u", uniform(id_col, seed, 1))
-    cut = data.groupBy(*group).agg(F.approx_percentile("__u", share, accuracy).alias("__t"),
-                                   F.count(F.lit(1)).alias("__n"))
-    joined = data.join(F.broadcast(cut), on=group, how="inner")
-    inside = F.when(F.col("__n") * share < 0.5, F.lit(False)).otherwise(F.col("__u") <= F.col("__t"))
-    return joined.withColumn("__in", inside).drop("__u", "__t", "__n")
+    data = df.withColumn("__u", uniform(id_col, seed, 1)).withColumn("__b", F.floor(F.col("__u") * ranges))
+    by_group = Window.partitionBy(*group)
+    ends = (data.groupBy(*group, "__b").agg(F.count(F.lit(1)).alias("__c"))
+            .withColumn("__upto", F.sum("__c").over(by_group.orderBy("__b")))
+            .withColumn("__n", F.sum("__c").over(by_group))
+            .withColumn("__k", F.when(F.col("__n") * share < 0.5, 0).otherwise(F.ceil(F.col("__n") * share)))
+            .where((F.col("__upto") >= F.col("__k")) & (F.col("__upto") - F.col("__c") < F.col("__k")))
+            .withColumn("__left", F.col("__k") - F.col("__upto") + F.col("__c")).select(*group, "__b", "__left"))
+    rank = F.row_number().over(by_group.orderBy("__u", id_col))
+    cut = (data.select(*group, "__b", "__u", id_col).join(F.broadcast(ends), on=[*group, "__b"])
+           .withColumn("__r", rank).where(F.col("__r") == F.col("__left")).select(*group, F.col("__u").alias("__t")))
+    joined = data.join(F.broadcast(cut), on=group, how="left")
+    return joined.withColumn("__in", F.coalesce(F.col("__u") <= F.col("__t"), F.lit(False))).drop("__u", "__b", "__t")
 
 
 def stratified_split(df: DataFrame, id_col: str, label: str, test_share: float = 0.3, seed: int = 42) -> DataFrame:

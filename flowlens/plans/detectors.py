@@ -81,6 +81,7 @@ def protocol_detector_evaluation(spark: SparkSession, root: str) -> DataFrame:
     pr = evaluate.pr_auc_best_f1(m, g, "y", "anomaly_score").select(*g, "pr_auc")
     flags = evaluate.flag_scores(m, g, "y", "if_flag")
     return (counts.join(auc, on=g, how="left").join(pr, on=g, how="left").join(flags, on=g, how="left")
+            .withColumn("pr_auc", F.when(F.col("roc_auc").isNotNull(), F.col("pr_auc")))  # null if a class is absent
             .select(*g, "n", "n_pos", "roc_auc", "pr_auc", "precision", "recall", "f1"))
 
 

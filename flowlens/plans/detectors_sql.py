@@ -163,7 +163,7 @@ c AS (SELECT *, sum(p) OVER w AS tp, sum(q) OVER w AS fp, sum(p) OVER (PARTITION
       FROM g WINDOW w AS (PARTITION BY detector, protocol_num ORDER BY s DESC)),
 a AS (SELECT detector, protocol_num,
         CASE WHEN max(P_) > 0 AND max(N_) > 0 THEN sum(q * (tp - p + p / 2.0)) / (max(P_) * max(N_)) END AS roc_auc,
-        CASE WHEN max(P_) > 0 THEN sum(((tp / P_) - ((tp - p) / P_)) * ((tp / (tp + fp)) +
+        CASE WHEN max(P_) > 0 AND max(N_) > 0 THEN sum(((tp / P_) - ((tp - p) / P_)) * ((tp / (tp + fp)) +
           CASE WHEN tp - p + fp - q = 0 THEN 1.0 ELSE (tp - p) / (tp - p + fp - q) END) / 2) END AS pr_auc
       FROM c GROUP BY ALL),
 fl AS (SELECT detector, protocol_num,

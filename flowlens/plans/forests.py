@@ -102,7 +102,7 @@ def isoforest_clean_train(spark: SparkSession, root: str) -> DataFrame:
     scored = forest.score(feats.select("row_no", "label_bin", *features.CLEAN_FEATURES), "anomaly_score")
     scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
     best = evaluate.pr_auc_best_f1(scored.withColumn("__g", F.lit(1)), ["__g"], "label_bin", "anomaly_score")
-    thr = best.select("best_threshold")
+    thr = best.agg(F.max("best_threshold").alias("best_threshold"))  # one row, null if no row is malicious
     out = scored.crossJoin(F.broadcast(thr))
     return out.select("row_no", "label_bin", "anomaly_score",
                       (F.col("anomaly_score") > 0).cast("int").alias("if_flag"),
@@ -118,12 +118,14 @@ def per_protocol_forest(spark: SparkSession, root: str) -> Forest:
         benign = feats.where(F.col("label_bin") == 0)
         own = sampling.sample_exact(benign.where(F.col("model_key") != "fallback"), PER_PROTOCOL["max_train"],
                                     "row_no", SEED, group=["model_key"])
-        parts = [own]
+        train, screened = own, scaling.variance_screen(own, features.PER_PROTOCOL_FEATURES).where(
+            F.col("model_key") != "fallback")
         if benign.count() >= PER_PROTOCOL["min_fallback"]:
-            parts.append(sampling.sample_exact(benign, PER_PROTOCOL["max_train"], "row_no", SEED)
-                         .withColumn("model_key", F.lit("fallback")))
-        train = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        screen = scaling.variance_screen(train, features.PER_PROTOCOL_FEATURES).where(F.col("dropped") == 1).collect()
+            every = sampling.sample_exact(benign, PER_PROTOCOL["max_train"], "row_no", SEED).withColumn(
+                "model_key", F.lit("fallback"))
+            train = own.unionByName(every)
+            screened = screened.unionByName(scaling.variance_screen(every, features.PER_PROTOCOL_FEATURES))
+        screen = screened.where(F.col("dropped") == 1).collect()
         zeroed: dict = {}
         for r in screen:
             zeroed.setdefault(r["model_key"], []).append(r["feature"])

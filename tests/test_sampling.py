@@ -56,6 +56,14 @@ def test_stratified_split_share_within_tolerance(spark, skewed):
         assert abs(r["t"] - 0.3 * r["n"]) <= max(1, 0.005 * r["n"])
 
 
+def test_stratified_split_is_exact_under_any_partitioning(spark):
+    rows = spark.range(1_200_000).select("id", (F.col("id") % 50 == 0).cast("int").alias("y"))
+    splits = [sampling.stratified_split(rows.repartition(n), "id", "y", 0.3).where(F.col("split") == "test")
+              for n in (3, 17)]
+    sums = [s.agg(F.count("*"), F.sum(F.col("y")), F.bit_xor(F.xxhash64("id"))).first() for s in splits]
+    assert sums[0] == sums[1] and sums[0][:2] == (360_000, 7_200)
+
+
 def test_stratified_split_on_flows_deterministic(spark, small):
     a = classifiers.stratified_split(spark, small)
     b = classifiers.stratified_split(spark, small)
