@@ -17,7 +17,7 @@ from flowlens.functions import labels
 from flowlens.models import gbt, iforest
 from flowlens.operators import evaluate, features, sampling, scaling
 from flowlens.plans.labelled import labelled_flow_unify
-from flowlens.sources.tables import read_table, table_path
+from flowlens.sources.tables import input_version, read_table, table_path
 
 SEED = 42
 
@@ -72,10 +72,12 @@ def fit_forest(train: DataFrame, feats: list[str], n_trees: int, psi: int, conta
 _CACHE: dict = {}
 
 
-def _cached(name: str, root: str, build):
-    if (name, root) not in _CACHE:
-        _CACHE[(name, root)] = build()
-    return _CACHE[(name, root)]
+def _cached(name: str, spark: SparkSession, root: str, build):
+    """The model ``build`` fits, fitted anew for another session or changed tables."""
+    key = name, input_version(spark, root)
+    if key not in _CACHE:
+        _CACHE[key] = build()
+    return _CACHE[key]
 
 
 # ---------- clean forest ----------
@@ -92,7 +94,7 @@ def clean_forest(spark: SparkSession, root: str) -> Forest:
         feats = features.clean_flow_features(labelled_flow_unify(spark, root))
         train = sampling.sample_exact(feats.where(F.col("clean_train") == 1), CLEAN["max_train"], "row_no", SEED)
         return fit_forest(train, features.CLEAN_FEATURES, CLEAN["n_trees"], CLEAN["psi"], CLEAN["contamination"])
-    return _cached("clean", root, build)
+    return _cached("clean", spark, root, build)
 
 
 def isoforest_clean_train(spark: SparkSession, root: str) -> DataFrame:
@@ -131,7 +133,7 @@ def per_protocol_forest(spark: SparkSession, root: str) -> Forest:
             zeroed.setdefault(r["model_key"], []).append(r["feature"])
         return fit_forest(train, features.PER_PROTOCOL_FEATURES, PER_PROTOCOL["n_trees"], PER_PROTOCOL["psi"],
                           PER_PROTOCOL["contamination"], key="model_key", zeroed=zeroed)
-    return _cached("per_protocol", root, build)
+    return _cached("per_protocol", spark, root, build)
 
 
 def isoforest_per_protocol(spark: SparkSession, root: str) -> DataFrame:
@@ -162,7 +164,7 @@ def two_stage_forest(spark: SparkSession, root: str) -> Forest:
         train = sampling.sample_exact(feats.where(F.col("label_bin") == 0), TWO_STAGE["max_train"], "row_no", SEED)
         return fit_forest(train, features.TWO_STAGE_FEATURES, TWO_STAGE["n_trees"], TWO_STAGE["psi"],
                           TWO_STAGE["contamination"])
-    return _cached("two_stage", root, build)
+    return _cached("two_stage", spark, root, build)
 
 
 def forest_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -204,7 +206,7 @@ def reranker(spark: SparkSession, root: str):
         train = scored.join(rows.select("row_no", "split"), on="row_no", how="inner").withColumn(
             "__val", F.col("split") == "validation")
         return gbt.fit(train, features.TWO_STAGE_FEATURES, "label_bin", seed=SEED, validation="__val", **RERANKER)
-    return _cached("reranker", root, build)
+    return _cached("reranker", spark, root, build)
 
 
 def two_stage_rerank(spark: SparkSession, root: str) -> DataFrame:

@@ -28,6 +28,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def input_version(spark: SparkSession, root: str, tables: tuple[str, ...] = ("cic_flows", "ctu_flows")) -> tuple:
+    """What tells a fitted model apart from one of another session or of changed tables: a key for keeping models."""
+    found = [root, spark.sparkContext.applicationId]
+    for name in tables:
+        files = spark.read.parquet(table_path(root, name)).select("_metadata.file_modification_time")
+        found += files.agg(F.count("*"), F.max("file_modification_time")).first()
+    return tuple(found)
+
+
 def format_of(path: str) -> str:
     p = path.lower().rstrip("/")
     for suffix, fmt in ((".parquet", "parquet"), (".json", "json"), (".jsonl", "json"), (".csv", "csv"),
