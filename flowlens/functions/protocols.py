@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.numeric import text_to_double
+from flowlens.operators.common import few_rows
 
 # Protocol names and their static codes (IANA protocol numbers, RTP/RTCP ports,
 # the ARP ethertype); every other name is 0.
@@ -53,7 +54,8 @@ def category_codes(df: DataFrame, column: str, out: str, partition_by: list[str]
     """Add ``out`` = 0-based position of ``column`` among its sorted distinct texts.
 
     The distinct values are computed once (a small aggregate), ranked there, and
-    joined back, so no window ever spans the full table. ``partition_by`` ranks
+    joined back (broadcast if they are few, so that a frequent text is not
+    shuffled to one task). ``partition_by`` ranks
     within each group (e.g. per upload). ``null_text`` replaces NULL before
     ranking; otherwise NULL gets ``null_code``.
     """
@@ -66,7 +68,8 @@ def category_codes(df: DataFrame, column: str, out: str, partition_by: list[str]
     ranked = distinct.withColumn(
         out,
         (F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("__cat_value").asc())) - 1).cast("int"))
-    joined = tagged.join(ranked, on=keys + ["__cat_value"], how="left")
+    small = F.broadcast(ranked) if few_rows(distinct) else ranked
+    joined = tagged.join(small, on=keys + ["__cat_value"], how="left")
     if null_code is not None:
         joined = joined.withColumn(out, F.coalesce(F.col(out), F.lit(null_code)).cast("int"))
     return joined.drop("__cat_value")

@@ -2,19 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Append the columns of a single-row DataFrame (a global aggregate) to every row.
-
-    The right side is one row by construction (an ungrouped ``agg``), so it is
-    broadcast and the join streams ``df`` without a shuffle.
-    """
-    return df.crossJoin(F.broadcast(one_row))
-
-
 def attach_group_stats(df: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
     """Join per-group statistics back onto the rows of their group.
 
@@ -25,16 +16,28 @@ def attach_group_stats(df: DataFrame, stats: DataFrame, keys: list[str]) -> Data
     return df.join(F.broadcast(stats), on=keys, how="inner")
 
 
-def top_n(df: DataFrame, n: int, order: list[Column], index_col: str | None = None) -> DataFrame:
-    """The first ``n`` rows in ``order`` (per-partition heaps merged by Spark).
+# Tables of at most this many rows are sent to every executor.
+BROADCAST_ROWS = 200_000
+
+
+def few_rows(table: DataFrame) -> bool:
+    """Whether ``table`` is small enough to broadcast; computes it as far as needed to tell."""
+    return table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+
+
+def top_rows(df: DataFrame, n: int, score: str, tie: str) -> DataFrame:
+    """The ``n`` rows with the highest ``score`` (NULL is lowest), ties by ascending ``tie``.
 
-    ``index_col`` gets the 0-based position; the window that numbers them runs
-    over the ``n`` kept rows only.
+    A quantile of the scores first removes nearly all rows outside the result, so that the
+    final sort gets little more than ``n`` rows in all instead of ``n`` of every partition.
     """
-    kept = df.orderBy(*order).limit(n)
-    if index_col is None:
-        return kept
-    return kept.withColumn(index_col, (F.row_number().over(Window.orderBy(*order)) - 1).cast("bigint"))
+    known = F.coalesce(F.col(score), F.lit(float("-inf")))
+    total = df.count()
+    if total > n:
+        share = max(0.0, 1 - n / total - 2e-4)
+        df = df.crossJoin(F.broadcast(df.agg(F.approx_percentile(known, share, 10_000).alias("__least")))).where(
+            known >= F.col("__least")).drop("__least")
+    return df.orderBy(F.col(score).desc_nulls_last(), F.col(tie).asc()).limit(n)
 
 
 def sorted_top_k_structs(arr: Column, value_field: str, k: int, name_field: str = "feature") -> Column:

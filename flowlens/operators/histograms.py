@@ -11,10 +11,8 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from flowlens.operators.common import attach_group_stats
-from flowlens.session import ship_library
 
 
 def _with_group(df: DataFrame, keys: list[str]):
@@ -92,54 +90,40 @@ def linear_edges(lo, hi, n: int):
         lambda i: F.when(i == n - 1, hi).otherwise(lo + i * ((hi - lo) / F.lit(float(n - 1)))))
 
 
-KDE_SCHEMA = T.StructType([
-    T.StructField("detector", T.StringType()), T.StructField("label_bin", T.IntegerType()),
-    T.StructField("point", T.IntegerType()), T.StructField("x", T.DoubleType()),
-    T.StructField("density", T.DoubleType())])
+# Beyond this many bandwidths a Gaussian kernel adds less than 1e-8 of its peak.
+KERNEL_REACH = 6.1
 
 
 def gaussian_kde(df: DataFrame, value: str, keys: list[str], points: int = 200, bw_adjust: float = 0.5,
-                 resolution: int = 64, max_cells: int = 1 << 20, schema: T.StructType = KDE_SCHEMA) -> DataFrame:
+                 resolution: int = 64) -> DataFrame:
     """Gaussian kernel density per group on ``points`` grid points from min to max.
 
-    Bandwidth = bw_adjust * sample std * n^(-1/5) (Scott). Values are first
-    collapsed on Spark into cells of width bandwidth/``resolution`` (count and
-    centroid per cell, an ordinary grouped aggregate), so the Python step that
-    sums kernels sees at most ``max_cells`` weighted points per group no matter
-    how many rows the group has. Groups with fewer than 2 distinct values are
-    left out.
+    Bandwidth = bw_adjust * sample std * n^(-1/5) (Scott). Values are collapsed
+    into cells of width bandwidth/``resolution`` (count and mean per cell); each
+    cell adds its kernel to the grid points within its reach, and the sums are an
+    ordinary grouped aggregate. Groups with fewer than 2 distinct values are left
+    out.
     """
-    import numpy as np
-    import pandas as pd
-
     data = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("v"))
     stats = (data.groupBy(*keys)
              .agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("sd"), F.min("v").alias("lo"),
                   F.max("v").alias("hi"))
              .where(F.col("hi") > F.col("lo")))
-    bw = F.lit(bw_adjust) * F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
-    cell = F.greatest(bw / F.lit(float(resolution)), (F.col("hi") - F.col("lo")) / F.lit(float(max_cells)))
-    stats = stats.withColumn("bw", bw).withColumn("cell", cell)
-    cells = (attach_group_stats(data, stats.select(*keys, "lo", "cell"), keys)
-             .groupBy(*keys, F.floor((F.col("v") - F.col("lo")) / F.col("cell")).alias("c"))
+    stats = stats.select(*keys, "n", "lo", "hi",
+                         (F.lit(bw_adjust) * F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("bw"),
+                         ((F.col("hi") - F.col("lo")) / (points - 1)).alias("step"))
+    cells = (attach_group_stats(data, stats, keys)
+             .groupBy(*keys, "lo", "bw", "step", F.floor((F.col("v") - F.col("lo")) / F.col("bw") * resolution).alias("c"))
              .agg(F.count(F.lit(1)).alias("w"), F.avg("v").alias("v")))
-    packed = cells.join(F.broadcast(stats.select(*keys, "n", "bw", "lo", "hi")), on=keys)
-
-    def density(pdf: pd.DataFrame) -> pd.DataFrame:
-        w = pdf["w"].to_numpy(dtype=float)
-        v = pdf["v"].to_numpy(dtype=float)
-        n, h = float(pdf["n"].iloc[0]), float(pdf["bw"].iloc[0])
-        grid = np.linspace(float(pdf["lo"].iloc[0]), float(pdf["hi"].iloc[0]), points)
-        dens = np.empty(points)
-        for start in range(0, points, 16):
-            z = (grid[start:start + 16, None] - v[None, :]) / h
-            dens[start:start + 16] = (np.exp(-0.5 * z * z) * w[None, :]).sum(axis=1)
-        dens /= n * h * math.sqrt(2 * math.pi)
-        out = pd.DataFrame({k: [pdf[k].iloc[0]] * points for k in keys})
-        out["point"] = np.arange(1, points + 1, dtype=np.int32)
-        out["x"] = grid
-        out["density"] = dens
-        return out
-
-    ship_library(df.sparkSession)
-    return packed.groupBy(*keys).applyInPandas(density, schema=schema)
+    at, reach = F.col("v") - F.col("lo"), KERNEL_REACH * F.col("bw")
+    first = F.greatest(F.ceil((at - reach) / F.col("step")), F.lit(0))
+    last = F.least(F.floor((at + reach) / F.col("step")), F.lit(points - 1))
+    touched = cells.where(first <= last).select(
+        *keys, "v", "w", "lo", "bw", "step", F.explode(F.sequence(first, last)).alias("i"))
+    z = (F.col("lo") + F.col("i") * F.col("step") - F.col("v")) / F.col("bw")
+    sums = touched.groupBy(*keys, "i").agg(F.sum(F.col("w") * F.exp(-0.5 * z * z)).alias("sum"))
+    grid = stats.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(points - 1).cast("bigint"))).alias("i"))
+    density = F.coalesce("sum", F.lit(0.0)) / (F.col("n") * F.col("bw") * math.sqrt(2 * math.pi))
+    return grid.join(sums, on=[*keys, "i"], how="left").select(
+        *keys, (F.col("i") + 1).cast("int").alias("point"), (F.col("lo") + F.col("i") * F.col("step")).alias("x"),
+        density.alias("density"))

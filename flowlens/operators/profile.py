@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.operators.flows import present
+from flowlens.operators.quantiles import percentiles
 
 
 def counts_with_share(df: DataFrame, column: str, out: str) -> DataFrame:
@@ -45,13 +46,16 @@ def overview_kpis(packets: DataFrame) -> DataFrame:
 
 
 def protocol_flow_summary(flows: DataFrame) -> DataFrame:
-    return flows.groupBy("protocol").agg(
+    medians = percentiles(flows, {"duration": [0.5]}, ["protocol"], few_groups=False).select(
+        F.col("protocol").alias("__protocol"), F.col("duration")[0].alias("median_duration"))
+    sums = flows.groupBy("protocol").agg(
         F.count(F.lit(1)).alias("flows"),
         F.sum("packet_count").cast("bigint").alias("packets"),
         F.sum("byte_count").alias("bytes"),
-        F.median("duration").alias("median_duration"),
         F.avg("mean_iat").alias("mean_iat"),
         F.count_distinct("src_ip").alias("sources"))
+    return sums.join(medians, F.col("protocol").eqNullSafe(F.col("__protocol")), "left").select(
+        "protocol", "flows", "packets", "bytes", "median_duration", "mean_iat", "sources")
 
 
 def smallest_distinct(df: DataFrame, column: str, k: int, kind: str) -> DataFrame:
@@ -66,10 +70,10 @@ def mean_median(df: DataFrame, measures: list[str]) -> DataFrame:
     """n, mean and (interpolated) median of each measure over its non-NULL values."""
     aggs = []
     for m in measures:
-        aggs += [F.count(m).alias(f"{m}__n"), F.avg(m).alias(f"{m}__mean"), F.median(m).alias(f"{m}__median")]
-    wide = df.agg(*aggs)
+        aggs += [F.count(m).alias(f"{m}__n"), F.avg(m).alias(f"{m}__mean")]
+    wide = df.agg(*aggs).crossJoin(F.broadcast(percentiles(df, {m: [0.5] for m in measures})))
     rows = [F.struct(F.lit(m).alias("measure"), F.col(f"{m}__n").alias("n"), F.col(f"{m}__mean").alias("mean"),
-                     F.col(f"{m}__median").alias("median")) for m in measures]
+                     F.col(m)[0].alias("median")) for m in measures]
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 

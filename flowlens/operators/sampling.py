@@ -8,13 +8,12 @@ from a Bernoulli pre-filter whose survivors are bounded by the sample size.
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from flowlens.session import ship_library
+from flowlens.operators.common import few_rows
 
 _TWO53 = float(2 ** 53)
 
@@ -32,7 +31,8 @@ def sample_exact(df: DataFrame, n: int, id_col: str, seed: int = 42, group: list
     per-group pre-filter level (n/N plus a 7-sigma margin) are ranked, so the
     ranking window holds about n rows per group, not N. A group whose
     pre-filter keeps fewer than n rows (probability below 1e-11) is ranked in
-    full, which keeps the result exact.
+    full, which keeps the result exact. The counts per group are broadcast if
+    there are few groups.
     """
     group = list(group or [])
     g = group or ["__all"]
@@ -42,8 +42,10 @@ def sample_exact(df: DataFrame, n: int, id_col: str, seed: int = 42, group: list
     level = F.least(F.lit(1.0), (F.lit(float(n)) + 7.0 * F.sqrt(F.lit(float(n))) + 10.0) / F.col("__n"))
     counts = counts.withColumn("__level", level)
 
+    few = not group or few_rows(df.select(*group).distinct())
+
     def small(frame):
-        return frame if group else F.broadcast(frame)
+        return F.broadcast(frame) if few else frame
 
     tagged = data.join(small(counts), on=g, how="inner")
     cand_n = tagged.where(F.col("__u") < F.col("__level")).groupBy(*g).agg(F.count(F.lit(1)).alias("__c"))
@@ -85,54 +87,28 @@ def stratified_split(df: DataFrame, id_col: str, label: str, test_share: float =
     return marked.withColumn("split", F.when(F.col("__in"), "test").otherwise("train")).drop("__in")
 
 
-COPIES_SCHEMA = T.StructType([T.StructField("row_no", T.LongType()), T.StructField("label_bin", T.IntegerType()),
-                              T.StructField("copies", T.LongType())])
-
+def resample_with_replacement(df: DataFrame, id_col: str, label: str, draws: int, seed: int = 42) -> DataFrame:
+    """Per class exactly ``draws`` draws with replacement; one row (row_no, label_bin, copies) per row drawn.
 
-def resample_with_replacement(df: DataFrame, id_col: str, label: str, draws: int, seed: int = 42,
-                              bucket_rows: int = 100_000) -> DataFrame:
-    """Per class exactly ``draws`` draws with replacement; one row per row drawn, with ``copies``.
-
-    Rows are spread over hash buckets of about ``bucket_rows``; the driver splits
-    each class's draws over its buckets with one multinomial draw over the
-    (small) bucket-count table, and each bucket then splits its share over its
-    own rows, so every row is equally likely per draw and the total is exact.
+    Which rows are drawn and how often are independent choices: the driver draws ``draws``
+    positions to learn how many rows come once, twice and so on, and Spark then samples that
+    many distinct rows and deals the copies out in hash order. No task and no list on the
+    driver grows beyond ``draws``.
     """
     import numpy as np
-    import pandas as pd
-
-    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()
-    sizes = {r[label]: r["n"] for r in counts if r["n"] > 0}
-    buckets = {k: max(1, math.ceil(v / bucket_rows)) for k, v in sizes.items()}
-    b_expr = F.lit(0)
-    for k, b in buckets.items():
-        b_expr = F.when(F.col(label) == k, F.pmod(F.xxhash64(id_col, F.lit(seed), F.lit(2)), F.lit(b))).otherwise(b_expr)
-    tagged = df.select(F.col(id_col).cast("long").alias("row_no"), F.col(label).cast("int").alias("label_bin"),
-                       b_expr.cast("int").alias("__b"))
-    per_bucket = tagged.groupBy("label_bin", "__b").agg(F.count(F.lit(1)).alias("n")).collect()
+
+    sizes = {r[label]: r["count"] for r in df.where(F.col(label).isNotNull()).groupBy(label).count().collect()}
     rng = np.random.default_rng(seed)
-    shares = []
-    for k in sorted(sizes):
-        rows = sorted((r["__b"], r["n"]) for r in per_bucket if r["label_bin"] == k)
-        total = sum(n for _, n in rows)
-        draw = rng.multinomial(draws, [n / total for _, n in rows])
-        shares += [(int(k), int(b), int(m)) for (b, _), m in zip(rows, draw)]
-    share_df = df.sparkSession.createDataFrame(shares, "label_bin int, __b int, __m long")
-    work = tagged.join(F.broadcast(share_df), on=["label_bin", "__b"], how="inner")
-
-    def draw_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("row_no")
-        m = int(pdf["__m"].iloc[0])
-        k, b = int(pdf["label_bin"].iloc[0]), int(pdf["__b"].iloc[0])
-        r = np.random.default_rng([seed, k, b])
-        copies = r.multinomial(m, np.full(len(pdf), 1.0 / len(pdf)))
-        out = pd.DataFrame({"row_no": pdf["row_no"].to_numpy(), "label_bin": k, "copies": copies.astype(np.int64)})
-        return out[out["copies"] > 0]
-
-    ship_library(df.sparkSession)
-    return work.groupBy("label_bin", "__b").applyInPandas(draw_bucket, COPIES_SCHEMA)
-
-
-def expand_copies(df: DataFrame, copies: str = "copies") -> DataFrame:
-    """One row per copy (for trainers without sample weights)."""
-    return df.withColumn("__rep", F.explode(F.array_repeat(F.lit(1), F.col(copies).cast("int")))).drop("__rep")
+    rank = F.row_number().over(Window.orderBy(uniform(id_col, seed, 2), id_col))
+    parts = [df.where(F.lit(False)).withColumn("copies", F.lit(0))]
+    for value, size in sorted(sizes.items()):
+        copies = np.unique(rng.integers(size, size=draws), return_counts=True)[1]
+        times, rows = np.unique(copies, return_counts=True)
+        ends = F.array(*[F.lit(int(end)) for end in np.cumsum(rows)])
+        chosen = sample_exact(df.where(F.col(label) == value), len(copies), id_col, seed).withColumn("__r", rank)
+        place = F.size(F.filter(ends, lambda end: end < F.col("__r"))) + 1
+        parts.append(chosen.withColumn("copies", F.element_at(F.array(*[F.lit(int(t)) for t in times]), place)).drop(
+            "__r"))
+    return reduce(DataFrame.unionByName, parts).select(
+        F.col(id_col).cast("long").alias("row_no"), F.col(label).cast("int").alias("label_bin"),
+        F.col("copies").cast("long").alias("copies"))

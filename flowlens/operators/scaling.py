@@ -1,8 +1,7 @@
 """Median/IQR scaling, benign profiles and the zero-variance screen.
 
-Parameters are fitted with one aggregate over all feature columns (exact
-``percentile``: linear interpolation at position q*(n-1)) and kept as a long
-table with one row per feature, which scoring jobs broadcast.
+Parameters are exact quantiles (linear interpolation at position q*(n-1)), kept
+as a long table with one row per feature, which scoring jobs broadcast.
 """
 
 from __future__ import annotations
@@ -12,11 +11,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowlens.operators.quantiles import percentiles
+
 
 def fit_robust_scaler(df: DataFrame, features: list[str]) -> DataFrame:
     """One row per feature: q25, median, q75 and scale = IQR (1 when the IQR is 0)."""
-    aggs = [F.percentile(F.col(f), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f) for f in features]
-    wide = df.agg(*aggs)
+    wide = percentiles(df, {f: [0.25, 0.5, 0.75] for f in features})
     rows = [F.struct(F.lit(f).alias("feature"), F.col(f)[0].alias("q25"), F.col(f)[1].alias("median"),
                      F.col(f)[2].alias("q75")) for f in features]
     params = wide.select(F.explode(F.array(*rows)).alias("p")).select("p.*")
@@ -24,20 +24,6 @@ def fit_robust_scaler(df: DataFrame, features: list[str]) -> DataFrame:
     return params.withColumn("scale", F.when(iqr == 0, F.lit(1.0)).otherwise(iqr))
 
 
-def scaled_columns(params_row: dict, features: list[str], suffix: str = ""):
-    """Column expressions (x - median) / scale from collected parameters (13-30 numbers)."""
-    out = []
-    for f in features:
-        med, scale = params_row[f]
-        out.append(((F.col(f) - F.lit(med)) / F.lit(scale)).alias(f + suffix))
-    return out
-
-
-def collect_params(params: DataFrame) -> dict:
-    """Scaler parameters as {feature: (median, scale)}; one row per feature, so tiny."""
-    return {r["feature"]: (r["median"], r["scale"]) for r in params.select("feature", "median", "scale").collect()}
-
-
 def scale_long(features_df: DataFrame, params: DataFrame, features: list[str], id_cols: list[str]) -> DataFrame:
     """(id, feature, raw, scaled) rows; the per-feature parameter table is broadcast."""
     long = features_df.unpivot(id_cols, features, "feature", "raw")
@@ -49,14 +35,13 @@ def benign_profile(df: DataFrame, features: list[str]) -> DataFrame:
     """Per feature: n, median, mean and sample std (0 or NULL -> 1e-9)."""
     aggs = []
     for f in features:
-        aggs += [F.count(f).alias(f"{f}__n"), F.median(f).alias(f"{f}__median"), F.avg(f).alias(f"{f}__mean"),
-                 F.stddev_samp(f).alias(f"{f}__std")]
-    wide = df.agg(*aggs)
+        aggs += [F.count(f).alias(f"{f}__n"), F.avg(f).alias(f"{f}__mean"), F.stddev_samp(f).alias(f"{f}__std")]
+    wide = df.agg(*aggs).crossJoin(F.broadcast(percentiles(df, {f: [0.5] for f in features})))
     rows = []
     for f in features:
         sd = F.col(f"{f}__std")
         rows.append(F.struct(F.lit(f).alias("feature"), F.col(f"{f}__n").alias("n"),
-                             F.col(f"{f}__median").alias("median"), F.col(f"{f}__mean").alias("mean"),
+                             F.col(f)[0].alias("median"), F.col(f"{f}__mean").alias("mean"),
                              F.when(sd.isNull() | (sd == 0), F.lit(1e-9)).otherwise(sd).alias("std")))
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
@@ -78,7 +63,10 @@ def variance_screen(benign: DataFrame, features: list[str], key: str = "model_ke
 
 
 def fit_robust_scaler_by(df: DataFrame, features: list[str], key: str | None = None) -> DataFrame:
-    """Wide scaler parameters, one row per model key: ``<f>__median`` and ``<f>__scale``."""
+    """Wide scaler parameters, one row per model key: ``<f>__median`` and ``<f>__scale``.
+
+    ``df`` is a training sample of bounded size, so the values of a model fit in one task.
+    """
     g = [key] if key else []
     aggs = [F.percentile(F.col(f), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f) for f in features]
     wide = df.groupBy(*g).agg(*aggs)

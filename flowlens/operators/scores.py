@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flowlens.functions import labels
 from flowlens.functions.numeric import nan_to_null
+from flowlens.operators.quantiles import percentiles
 from flowlens.operators.unify import UNIFIED_COLUMNS
 
 SCORE_COLUMNS = ["row_no", "detector", "if_score", "if_flag", "rerank_score", "scored_at"]
@@ -43,16 +44,17 @@ def unmatched_scores(scores: DataFrame, unified: DataFrame) -> DataFrame:
 def cutoffs(scores: DataFrame, p: float = CUTOFF_PERCENTILE) -> DataFrame:
     """Per detector: n scores, the p-th percentile (linear interpolation) and how many reach it."""
     s = distinct_scores(scores).select("detector", nan_to_null("if_score").alias("v")).where(F.col("v").isNotNull())
-    cut = s.groupBy("detector").agg(F.count(F.lit(1)).alias("n"), F.percentile("v", p).alias("cutoff"))
-    reach = s.join(F.broadcast(cut.select("detector", "cutoff")), on="detector").groupBy("detector").agg(
+    cut = percentiles(s, {"v": [p]}, ["detector"]).select("detector", F.col("v")[0].alias("cutoff"))
+    return s.join(F.broadcast(cut), on="detector").groupBy("detector").agg(
+        F.count(F.lit(1)).alias("n"), F.max("cutoff").alias("cutoff"),
         F.count(F.when(F.col("v") >= F.col("cutoff"), 1)).alias("n_at_or_above"))
-    return cut.join(reach, on="detector").select("detector", "n", "cutoff", "n_at_or_above")
 
 
 def _two_stage_with_cutoff(scores: DataFrame) -> DataFrame:
     """Distinct two-stage rows with the batch cutoff attached (a one-row global aggregate)."""
     rows = distinct_scores(scores).where(F.col("detector") == "two_stage")
-    cut = rows.agg(F.percentile(nan_to_null("if_score"), CUTOFF_PERCENTILE).alias("cutoff"))
+    cut = percentiles(rows.select(nan_to_null("if_score").alias("v")), {"v": [CUTOFF_PERCENTILE]}).select(
+        F.col("v")[0].alias("cutoff"))
     return rows.crossJoin(F.broadcast(cut))
 
 

@@ -21,15 +21,6 @@ CIC_RENAMES = {
     "total_length_of_bwd_packets": "bwd_bytes",
 }
 
-# NetFlow-style export header (normalised) -> unified measure; totals become forward counters.
-CTU_RENAMES = {
-    "dur": "duration",
-    "totpkts": "fwd_pkts",
-    "totbytes": "fwd_bytes",
-    "srcbytes": "bwd_bytes",
-    "proto": "protocol",
-}
-
 
 def _measure(df: DataFrame, name: str, fill=None):
     if name in df.columns:
@@ -52,7 +43,7 @@ def map_cic(cic: DataFrame, duration_scale: float = 1.0) -> DataFrame:
         return None
     rows = cic
     if "source_file" in cic.columns:
-        rows = cic.join(F.broadcast(labelled_files(cic)), on="source_file", how="left_semi")
+        rows = cic.join(labelled_files(cic), on="source_file", how="left_semi")
     r = {v: k for k, v in CIC_RENAMES.items()}
     duration = _measure(rows, r["duration"])
     if duration_scale != 1.0:

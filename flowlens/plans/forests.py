@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from flowlens.functions import labels
 from flowlens.models import gbt, iforest
 from flowlens.operators import evaluate, features, sampling, scaling
+from flowlens.operators.common import sorted_top_k_structs, top_rows
 from flowlens.plans.labelled import labelled_flow_unify
 from flowlens.sources.tables import input_version, read_table, table_path
 
@@ -178,8 +179,7 @@ def forest_scores(spark: SparkSession, root: str) -> DataFrame:
 def reranker_training_rows(scored: DataFrame, score_col: str = "if_score", seed: int = SEED,
                            top: int = TOP_CANDIDATES, negatives: int = NEGATIVES) -> DataFrame:
     """Positives among the ``top`` highest forest scores plus uniform benign negatives, 25 % validation each."""
-    order = [F.col(score_col).desc_nulls_last(), F.col("row_no").asc()]
-    cand = scored.orderBy(*order).limit(top)
+    cand = top_rows(scored, top, score_col, "row_no")
     pos = cand.where(F.col("label_bin") == 1).select("row_no", "label_bin", F.lit("positive").alias("role"))
     neg = sampling.sample_exact(scored.where(F.col("label_bin") == 0).select("row_no", "label_bin"), negatives,
                                 "row_no", seed).withColumn("role", F.lit("negative"))
@@ -242,8 +242,6 @@ def top_reranked(spark: SparkSession, root: str, n: int) -> DataFrame:
 
 def if_ablation_explain(spark: SparkSession, root: str, n: int = 2000, k: int = 10) -> DataFrame:
     """Forest-score change when each feature of a top alert is reset to its benign median."""
-    from flowlens.operators.common import sorted_top_k_structs
-
     forest = two_stage_forest(spark, root)
     feats = features.two_stage_features(labelled_flow_unify(spark, root))
     med = scaling.benign_profile(feats.where(F.col("label_bin") == 0), features.TWO_STAGE_FEATURES)
@@ -262,10 +260,3 @@ def if_ablation_explain(spark: SparkSession, root: str, n: int = 2000, k: int =
     grouped = deltas.groupBy("top_index").agg(F.collect_list("e").alias("all"))
     return base_s.join(grouped, on="top_index").select(
         "top_index", "row_no", "base_score", sorted_top_k_structs(F.col("all"), "delta", k).alias("deltas"))
-
-
-def scores_for_triage(spark: SparkSession, root: str) -> DataFrame:
-    """Two-stage forest and reranker scores re-used by triage (exported shape)."""
-    r = two_stage_rerank(spark, root)
-    return r.select("row_no", F.lit("two_stage").alias("detector"), "if_score", "if_flag", "rerank_score")
-

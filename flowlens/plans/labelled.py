@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions import labels
-from flowlens.functions.numeric import text_to_double
 from flowlens.functions.protocols import numeric_code, static_code
 from flowlens.operators import features, histograms, profile, scaling, unify
+from flowlens.operators.quantiles import percentiles
 from flowlens.sources.tables import read_export, read_table, table_path
 
 
@@ -83,8 +83,9 @@ def iat_linear_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Per-class histogram of mean inter-arrival time, clipped to [0, larger class p99], 79 bins."""
     rows = (canonical_role_projection(spark, root).where(F.col("iat").isNotNull())
             .withColumn("label_bin", labels.contains_benign_or_normal("label")))
-    p99 = rows.agg(*[F.percentile(F.when(F.col("label_bin") == k, F.col("iat")), 0.99).alias(f"p{k}")
-                     for k in (0, 1)])
+    by_class = rows.select(*[F.when(F.col("label_bin") == k, F.col("iat")).alias(f"p{k}") for k in (0, 1)])
+    p99 = percentiles(by_class, {"p0": [0.99], "p1": [0.99]}).select(F.col("p0")[0].alias("p0"),
+                                                                     F.col("p1")[0].alias("p1"))
     hi = F.greatest(F.coalesce("p0", F.lit(1.0)), F.coalesce("p1", F.lit(1.0)))
     edges = p99.select(hi.alias("hi")).select(histograms.linear_edges(F.lit(0.0), F.col("hi"), 80).alias("edges"))
     clipped = rows.crossJoin(F.broadcast(edges.select(F.element_at("edges", -1).alias("__hi")))).select(
@@ -191,5 +192,3 @@ def benign_profile(spark: SparkSession, root: str) -> DataFrame:
     benign = two_stage_features(spark, root).where(F.col("label_bin") == 0)
     return scaling.benign_profile(benign, features.TWO_STAGE_FEATURES)
 
-
-__all__ = ["text_to_double"]

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.columns import normalise_headers
 from flowlens.operators import features, sampling
+from flowlens.operators.common import few_rows
+from flowlens.operators.quantiles import percentiles
 from flowlens.sources.tables import read_table, table_path
 
 # Per feature, the batch quantiles that the reason rules compare against.
@@ -30,29 +32,34 @@ def upload_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     return features.upload_feature_matrix(uploads(spark, root))
 
 
-def batch_quantiles(matrix: DataFrame) -> DataFrame:
+def few_uploads(raw: DataFrame) -> bool:
+    """Whether a table of one row per upload can be broadcast."""
+    return few_rows(raw.select("upload_name").distinct())
+
+
+def batch_quantiles(matrix: DataFrame, few: bool = False) -> DataFrame:
     """(upload_name, feature, q, value): exact interpolated quantiles of each upload."""
-    aggs = [F.percentile(f, F.array(*[F.lit(q) for q in qs])).alias(f) for f, qs in REASON_QUANTILES.items()]
-    wide = matrix.groupBy("upload_name").agg(*aggs)
+    wide = percentiles(matrix, REASON_QUANTILES, ["upload_name"], few_groups=few)
     rows = [F.struct(F.lit(f).alias("feature"), F.lit(q).alias("q"), F.col(f)[i].alias("value"))
             for f, qs in REASON_QUANTILES.items() for i, q in enumerate(qs)]
     return wide.select("upload_name", F.explode(F.array(*rows)).alias("r")).select("upload_name", "r.*")
 
 
 def upload_batch_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return batch_quantiles(upload_feature_matrix(spark, root))
+    raw = uploads(spark, root)
+    return batch_quantiles(features.upload_feature_matrix(raw), few_uploads(raw))
 
 
 def _qname(feature: str, q: float) -> str:
     return f"__{feature}_q{int(round(q * 100))}"
 
 
-def flow_reasons(matrix: DataFrame, quantiles: DataFrame) -> DataFrame:
+def flow_reasons(matrix: DataFrame, quantiles: DataFrame, few: bool = False) -> DataFrame:
     """Rule-based reasons per line against its own upload's quantiles ('unusual_combination' if none)."""
     wide = quantiles.groupBy("upload_name").agg(*[
         F.max(F.when((F.col("feature") == f) & (F.col("q") == q), F.col("value"))).alias(_qname(f, q))
         for f, qs in REASON_QUANTILES.items() for q in qs])
-    j = matrix.join(wide, on="upload_name", how="inner")
+    j = matrix.join(F.broadcast(wide) if few else wide, on="upload_name", how="inner")
 
     def q(f, v):
         return F.col(_qname(f, v))
@@ -72,8 +79,9 @@ def flow_reasons(matrix: DataFrame, quantiles: DataFrame) -> DataFrame:
 
 
 def upload_flow_reasons(spark: SparkSession, root: str) -> DataFrame:
-    m = upload_feature_matrix(spark, root)
-    return flow_reasons(m, batch_quantiles(m))
+    raw = uploads(spark, root)
+    m, few = features.upload_feature_matrix(raw), few_uploads(raw)
+    return flow_reasons(m, batch_quantiles(m, few), few)
 
 
 def analyst_report(reasons: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ def test_stratified_split_on_flows_deterministic(spark, small):
 
 def test_resample_exact_draws_per_class(spark, skewed):
     got = sampling.resample_with_replacement(skewed.withColumnRenamed("id", "row_no").withColumnRenamed("y", "label_bin"),
-                                             "row_no", "label_bin", 5000, seed=11, bucket_rows=1000)
+                                             "row_no", "label_bin", 5000, seed=11)
     totals = {r["label_bin"]: r["c"] for r in got.groupBy("label_bin").agg(F.sum("copies").alias("c")).collect()}
     assert totals == {0: 5000, 1: 5000}
     assert got.where(F.col("copies") < 1).count() == 0
