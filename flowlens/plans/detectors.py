@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from flowlens.functions import labels
 from flowlens.functions.protocols import static_code
 from flowlens.operators import evaluate, explain, features, histograms, scaling, scores
 from flowlens.plans.labelled import labelled_flow_unify, two_stage_features
-from flowlens.sources.tables import read_table, table_path
+from flowlens.sources.tables import modified, read_table, table_path
 
 
 def score_exports(spark: SparkSession, root: str) -> DataFrame:
@@ -116,10 +114,9 @@ def cached_alert_board(spark: SparkSession, root: str, cache_dir: str, n: int =
     The cache is keyed by the board size, so a larger request never reads a
     smaller cached board.
     """
-    src = table_path(root, "score_exports")
-    path = os.path.join(cache_dir, f"alert_board_n{n}")
-    marker = os.path.join(path, "_SUCCESS")
-    if os.path.exists(marker) and os.path.getmtime(marker) >= os.path.getmtime(src):
+    path = f"{cache_dir}/alert_board_n{n}"
+    written = modified(spark, f"{path}/_SUCCESS")
+    if written is not None and written >= modified(spark, table_path(root, "score_exports")):
         return spark.read.parquet(path)
     alert_board(spark, root, n).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +21,10 @@ PACKET_CSV_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in ["No"] + PACKET_TEXT_COLUMNS])
 
 
+# Holds the text of a CSV line whose cells don't match the header.
+BAD_LINE = "_bad_line"
+
+
 def table_path(root: str, name: str) -> str:
     """Path of table ``name`` in a folder of one-file-per-table Parquet tables."""
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -38,37 +40,58 @@ def input_version(spark: SparkSession, root: str, tables: tuple[str, ...] = ("ci
 
 
 def format_of(path: str) -> str:
+    """The format that the suffix of a path names; a path without a known suffix holds Parquet."""
     p = path.lower().rstrip("/")
-    for suffix, fmt in ((".parquet", "parquet"), (".json", "json"), (".jsonl", "json"), (".csv", "csv"),
-                        (".txt", "csv")):
+    for suffix, fmt in ((".json", "json"), (".jsonl", "json"), (".csv", "csv"), (".txt", "csv")):
         if p.endswith(suffix):
             return fmt
-    return "parquet" if os.path.isdir(path) else "csv"
+    return "parquet"
 
 
 def read_table(spark: SparkSession, path: str | list[str], fmt: str | None = None,
-               schema: T.StructType | None = None, lenient: bool = True) -> DataFrame:
+               schema: T.StructType | None = None, quarantine: str | None = None,
+               multi_line: bool = False) -> DataFrame:
     """Read a table, choosing the format from the path suffix.
 
-    CSV is read with a header, ``N/A`` kept as text (callers decide what is
-    missing), quoted multi-line cells allowed, and malformed lines dropped when
-    ``lenient``.
+    CSV has a header line, and ``N/A`` stays text (callers decide what is missing). No line
+    is dropped: absent cells are NULL and surplus cells are cut. With ``quarantine``, lines
+    with too few or too many cells are written to that folder instead, with their text in the
+    column :data:`BAD_LINE`, and left out of the result. ``multi_line`` allows line breaks in
+    quoted cells; each file is then read by one task.
     """
     paths = [path] if isinstance(path, str) else list(path)
     fmt = fmt or format_of(paths[0])
     reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    if fmt == "csv":
-        reader = (reader.option("header", True).option("multiLine", True).option("escape", '"')
-                  .option("mode", "DROPMALFORMED" if lenient else "PERMISSIVE"))
-    return reader.load(paths)
+    if fmt != "csv":
+        return (reader.schema(schema) if schema is not None else reader).load(paths)
+    reader = reader.options(header=True, escape='"', multiLine=multi_line, columnNameOfCorruptRecord=BAD_LINE)
+    if schema is None:
+        schema = reader.load(paths).schema
+    if quarantine is None:
+        return reader.schema(schema).load(paths)
+    lines = reader.schema(T.StructType(schema.fields + [T.StructField(BAD_LINE, T.StringType())])).load(paths)
+    lines.where(F.col(BAD_LINE).isNotNull()).write.mode("append").parquet(quarantine)
+    # Lines are checked only when all their cells are parsed.
+    return reader.options(mode="DROPMALFORMED", columnPruning=False).schema(schema).load(paths)
+
+
+def modified(spark: SparkSession, path: str) -> int | None:
+    """When a file or folder on any file system that Spark reads was last changed, in ms; None if it doesn't exist."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getFileStatus(where).getModificationTime() if files.exists(where) else None
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(where) and files.getFileStatus(where).isDirectory()
 
 
 def load_first_available(spark: SparkSession, candidates: list[str], **kwargs) -> DataFrame:
     """Load the first candidate path that exists; raise if none does."""
     for path in candidates:
-        if os.path.exists(path):
+        if modified(spark, path) is not None:
             return read_table(spark, path, **kwargs)
     raise FileNotFoundError(f"none of {candidates} exists")
 
@@ -91,18 +114,3 @@ def read_packets(spark: SparkSession, path: str | list[str]) -> DataFrame:
 def read_export(spark: SparkSession, path: str | list[str], spaces: bool = True) -> DataFrame:
     """Read a labelled flow export with its original headers, then normalise them."""
     return normalise_headers(read_table(spark, path), spaces=spaces)
-
-
-def read_named(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
-
-
-def to_utc_timestamp_type(df: DataFrame) -> DataFrame:
-    """Cast TIMESTAMP_NTZ columns to TIMESTAMP (session zone UTC keeps the wall clock)."""
-    exprs = []
-    for f in df.schema.fields:
-        if isinstance(f.dataType, T.TimestampNTZType):
-            exprs.append(F.col(f.name).cast("timestamp").alias(f.name))
-        else:
-            exprs.append(F.col(f.name))
-    return df.select(*exprs)

@@ -7,8 +7,6 @@ restarted at any batch boundary without losing or repeating input.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flowlens.functions import labels
 from flowlens.functions.columns import normalise_headers
 from flowlens.operators import unify
+from flowlens.sources.tables import is_folder
 
 SCORE_COLUMNS = [("row_no", "bigint"), ("detector", "string"), ("if_score", "double"), ("if_flag", "int"),
                  ("rerank_score", "double"), ("scored_at", "timestamp")]
@@ -36,9 +35,9 @@ def _stream(spark: SparkSession, path: str, max_files: int | None = None) -> Dat
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
-    folder, name = os.path.split(path.rstrip("/"))
+    folder, _, name = path.rpartition("/")
     stem = name[: -len(".parquet")] if name.endswith(".parquet") else name
     return reader.option("pathGlobFilter", f"{stem}*.parquet").parquet(folder or ".")
 
