@@ -249,8 +249,13 @@ def score(df: DataFrame, trees: DataFrame, features: list[str], key: str | None
     return scored if key else scored.drop("__model")
 
 
-def offsets(train_scored: DataFrame, contamination: float, key: str | None = None,
+def offsets(train_scored: DataFrame, contamination: float, alert_share: float, key: str | None = None,
             col: str = "score_samples") -> DataFrame:
-    """Per model: the contamination percentile of the training score_samples."""
+    """Per model ``offset``, the contamination percentile of the training score_samples, and ``cutoff``.
+
+    The cutoff is the anomaly score that the share ``alert_share`` of the training rows reaches.
+    """
     g = [key] if key else []
-    return train_scored.groupBy(*g).agg(F.percentile(col, contamination).alias("offset"))
+    return train_scored.groupBy(*g).agg(F.percentile(col, contamination).alias("offset"),
+                                        F.percentile(col, alert_share).alias("__level")).select(
+        *g, "offset", (F.col("offset") - F.col("__level")).alias("cutoff"))

@@ -108,10 +108,13 @@ def _two_stage_raw(u: DataFrame, log_of_abs: bool) -> dict:
     }
 
 
-def two_stage_features(unified: DataFrame) -> DataFrame:
-    """The thirteen two-stage features (epsilon 1e-9, ratio on packets, ln(1+x)) and strict label."""
+def two_stage_features(unified: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The thirteen two-stage features (epsilon 1e-9, ratio on packets, ln(1+x)) and strict label.
+
+    ``keep`` names the columns that identify a row, by default row_no.
+    """
     raw = _two_stage_raw(_filled(unified), log_of_abs=False)
-    return _filled(unified).select("row_no", *[finite_or(raw[c]).alias(c) for c in TWO_STAGE_FEATURES],
+    return _filled(unified).select(*(keep or ["row_no"]), *[finite_or(raw[c]).alias(c) for c in TWO_STAGE_FEATURES],
                                    labels.strict_benign("label").alias("label_bin"))
 
 

@@ -17,6 +17,7 @@ from flowlens.functions import labels
 from flowlens.models import gbt, iforest
 from flowlens.operators import evaluate, features, sampling, scaling
 from flowlens.operators.common import sorted_top_k_structs, top_rows
+from flowlens.operators.scores import CUTOFF_PERCENTILE
 from flowlens.plans.labelled import labelled_flow_unify
 from flowlens.sources.tables import input_version, read_table, table_path
 
@@ -33,13 +34,14 @@ VALIDATION_SHARE = 0.25
 
 @dataclass
 class Forest:
-    """A fitted scaler + forest: wide scaler parameters, tree table (pandas) and per-model offsets."""
+    """A fitted scaler + forest: wide scaler parameters, tree table, and per model an offset and an alert cutoff."""
     features: list
     params: DataFrame
     trees: DataFrame
     offsets: dict
     key: str | None = None
     zeroed: dict = field(default_factory=dict)
+    cutoffs: dict = field(default_factory=dict)
 
     def score(self, df: DataFrame, out: str = "if_score") -> DataFrame:
         """Append ``out`` = offset - score_samples (higher = more anomalous); raw features are kept."""
@@ -64,10 +66,11 @@ def fit_forest(train: DataFrame, feats: list[str], n_trees: int, psi: int, conta
     trees_pdf = iforest.fit(scaled, feats, "row_no", key, n_trees, psi, seed).toPandas()
     trees = train.sparkSession.createDataFrame(trees_pdf, iforest.TREE_SCHEMA)
     ss = iforest.score(scaled, trees, feats, key)
-    off_rows = iforest.offsets(ss, contamination, key).collect()
-    offsets = {(r[key] if key else "global"): r["offset"] for r in off_rows}
+    levels = {(r[key] if key else "global"): r
+              for r in iforest.offsets(ss, contamination, 1 - CUTOFF_PERCENTILE, key).collect()}
     train.unpersist()
-    return Forest(feats, params, trees, offsets, key, zeroed or {})
+    return Forest(feats, params, trees, {k: r["offset"] for k, r in levels.items()}, key, zeroed or {},
+                  {k: r["cutoff"] for k, r in levels.items()})
 
 
 _CACHE: dict = {}
@@ -226,9 +229,22 @@ def holdout_precision_at_k(spark: SparkSession, root: str) -> DataFrame:
 
 
 def save_forest(forest: Forest, path: str) -> None:
-    """Scaler parameters and tree table as Parquet, keyed (partitioned) by model."""
-    forest.params.write.mode("overwrite").parquet(f"{path}/scaler")
-    forest.trees.write.mode("overwrite").partitionBy("model_key").parquet(f"{path}/trees")
+    """Everything that scoring needs, in a new folder: scaler parameters, trees and the settings of each model."""
+    forest.params.write.parquet(f"{path}/scaler")
+    forest.trees.write.parquet(f"{path}/trees")
+    models = [(k, float(offset), float(forest.cutoffs[k]), forest.zeroed.get(k, []), forest.features, forest.key)
+              for k, offset in forest.offsets.items()]
+    forest.params.sparkSession.createDataFrame(
+        models, "model string, offset double, cutoff double, zeroed array<string>, features array<string>, key string"
+    ).write.parquet(f"{path}/models")
+
+
+def load_forest(spark: SparkSession, path: str) -> Forest:
+    """The forest that :func:`save_forest` wrote; it gives the same scores."""
+    models = spark.read.parquet(f"{path}/models").collect()
+    return Forest(models[0]["features"], spark.read.parquet(f"{path}/scaler"), spark.read.parquet(f"{path}/trees"),
+                  {m["model"]: m["offset"] for m in models}, models[0]["key"],
+                  {m["model"]: m["zeroed"] for m in models if m["zeroed"]}, {m["model"]: m["cutoff"] for m in models})
 
 
 # ---------- explanations of the two-stage alerts ----------

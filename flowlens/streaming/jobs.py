@@ -7,6 +7,8 @@ restarted at any batch boundary without losing or repeating input.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flowlens.functions import labels
 from flowlens.functions.columns import normalise_headers
 from flowlens.operators import unify
+from flowlens.operators.scores import verdict_expr
 from flowlens.sources.tables import is_folder
 
 SCORE_COLUMNS = [("row_no", "bigint"), ("detector", "string"), ("if_score", "double"), ("if_flag", "int"),
@@ -66,6 +69,26 @@ def read_compacted_scores(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(SCORE_SCHEMA).parquet(table).select(*[n for n, _ in SCORE_COLUMNS])
 
 
+def start_upload_scoring(spark: SparkSession, source: str, table: str, checkpoint: str,
+                         score: Callable[[DataFrame], DataFrame], cutoff: float, once: bool = True) -> StreamingQuery:
+    """Append arriving upload lines with their scores and verdict to a Parquet table, each line exactly once.
+
+    ``score`` adds if_score and rerank_score; forest scores from ``cutoff`` on are suspicious.
+    """
+    scored = score(normalise_headers(_stream(spark, source))).select(
+        "upload_row", "upload_name", "if_score", "rerank_score",
+        verdict_expr(F.col("rerank_score"), F.col("if_score"), F.lit(cutoff)).alias("verdict"))
+    writer = (scored.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint)
+              .outputMode("append"))
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def read_upload_scores(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.schema("upload_row bigint, upload_name string, if_score double, rerank_score double, "
+                             "verdict string").parquet(table)
+
+
 def timeline_rows(cic: DataFrame, ctu: DataFrame) -> DataFrame:
     """Canonical (time, duration, label) of both exports, stream or batch alike."""
     roles = unify.canonical_roles([("cic", normalise_headers(cic)), ("ctu", normalise_headers(ctu))])

@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 import os
 
+import numpy as np
+import pandas as pd
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from flowlens.plans import forests
-from flowlens.plans.labelled import labelled_flow_unify
+from flowlens.models import gbt, shapley
+from flowlens.operators.features import TWO_STAGE_FEATURES
+from flowlens.plans import forests, triage
+from flowlens.plans.labelled import labelled_flow_unify, two_stage_features
+from flowlens.plans.uploads import uploads
+from flowlens.streaming import jobs
 
 
 def test_reranked_flows_and_their_explanations(spark, data_root):
@@ -22,3 +31,64 @@ def test_reranked_flows_and_their_explanations(spark, data_root):
     assert [(r["row_no"], round(r["base_score"], 9)) for r in explained] == [(n, round(s, 9)) for n, s in expected]
     assert all(len(r["deltas"]) == 3 for r in explained)
     scored.unpersist()
+
+
+def test_saved_forest_gives_the_same_scores(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.001")
+    forest = forests.two_stage_forest(spark, folder)
+    forests.save_forest(forest, str(tmp_path / "forest"))
+    rows = two_stage_features(spark, folder).limit(500).select("row_no", *TWO_STAGE_FEATURES).toPandas()
+    rows = spark.createDataFrame(rows)
+    loaded = forests.load_forest(spark, str(tmp_path / "forest"))
+    assert loaded.cutoffs == forest.cutoffs
+    assert sorted(loaded.score(rows).collect()) == sorted(forest.score(rows).collect())
+
+
+def test_shapley_values_equal_those_of_all_feature_subsets(spark):
+    rng = np.random.default_rng(3)
+    names = ["a", "b", "c", "d"]
+    x = pd.DataFrame(rng.integers(0, 9, size=(400, 4)).astype(float), columns=names)
+    x["y"] = ((x["a"] * x["b"] > 12) ^ (x["c"] > 6)).astype(int)
+    model = gbt.fit(spark.createDataFrame(x), names, "y", max_iter=4, step=0.3, depth=4)
+    rows, background = x[names][:5].round(), x[names][100:107]
+    found = np.array([r["shap"] for r in shapley.explain(spark.createDataFrame(rows).coalesce(1),
+                                                         spark.createDataFrame(background), model, names).collect()])
+    subsets = [s for n in range(5) for s in itertools.combinations(range(4), n)]
+    mixes = [np.where(np.isin(range(4), s), r, z) for r in rows.to_numpy() for s in subsets for z in background.to_numpy()]
+    frame = spark.createDataFrame(pd.DataFrame(mixes, columns=names)).coalesce(1)
+    raw = model.transform(gbt.assemble(frame, names)).select(vector_to_array("rawPrediction")[1].alias("m")).toPandas()
+    worth = 2 * raw["m"].to_numpy().reshape(len(rows), len(subsets), len(background)).mean(axis=2)
+    expected = np.zeros((len(rows), 4))
+    for i, s in enumerate(subsets):
+        for f in set(range(4)) - set(s):
+            weight = math.factorial(len(s)) * math.factorial(3 - len(s)) / 24
+            expected[:, f] += weight * (worth[:, subsets.index(tuple(sorted({*s, f})))] - worth[:, i])
+    assert np.abs(found - expected).max() < 1e-9
+
+
+def test_top_alerts_are_explained(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    explained = triage.gbm_shap_explain(spark, folder).orderBy("top_index").toPandas()
+    assert list(explained["top_index"]) == list(range(len(explained)))
+    assert explained["rerank_score"].is_monotonic_decreasing
+    assert all(len(c) == 10 for c in explained["top_contributors"])
+    summary = triage.global_shap_summary(spark, folder).toPandas()
+    assert set(summary["feature"]) == set(TWO_STAGE_FEATURES) and summary["mean_abs_shap"].is_monotonic_decreasing
+
+
+def test_stream_scores_uploads_like_the_batch_across_a_restart(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.001")
+    raw = uploads(spark, folder)
+    preview = triage.upload_score_preview(spark, folder).toPandas()
+    assert len(preview) == raw.where("line_no <= 200").count()
+    assert set(preview["verdict"]) <= {"Benign", "Suspicious (IF anomaly)", "Suspicious (reranker)"}
+    inbox, table, checkpoint = (str(tmp_path / name) for name in ("inbox", "table", "checkpoint"))
+    score = triage.upload_scorer(spark, folder)
+    for part in (0, 1, None):  # the third start finds no new file
+        if part is not None:
+            raw.where(F.col("upload_row") % 2 == part).coalesce(1).write.mode("append").parquet(inbox)
+        jobs.start_upload_scoring(spark, inbox, table, checkpoint, score, 0.0).awaitTermination()
+    columns = ["upload_row", "upload_name", "if_score", "rerank_score"]
+    found = jobs.read_upload_scores(spark, table).toPandas()[columns].sort_values("upload_row", ignore_index=True)
+    expected = score(raw).toPandas()[columns].sort_values("upload_row", ignore_index=True)
+    pd.testing.assert_frame_equal(found, expected)
