@@ -10,6 +10,8 @@ per second of the flow's lifetime, however many packets the flow has.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -110,6 +112,62 @@ def build_flows(packets: DataFrame) -> DataFrame:
                     F.coalesce("std_iat", F.lit(0.0)).alias("std_iat"), "Source_File"))
 
 
+def build_conversations(packets: DataFrame) -> DataFrame:
+    """Both directions of a pair of endpoints (IP, port) and protocol as one row with forward and backward measures.
+
+    The sender of the first line, by time, number, file and address, is the source. Times and inter-arrival
+    statistics are those of :func:`build_flows`, taken over both directions.
+    """
+    sender, receiver = [F.struct(F.col(f"{end}_ip").alias("ip"), F.col(f"{end}_port").alias("port"))
+                        for end in ("src", "dst")]
+    lines = parse_packets(packets).withColumn("swapped", sender > receiver).select(
+        "*", F.least(sender, receiver).alias("one"), F.greatest(sender, receiver).alias("other"))
+    key = ["one", "other", "protocol"]
+    first = F.struct(F.col("ts").isNull(), F.col("ts"), F.col("No"), F.col("Source_File"), F.col("src_ip"),
+                     F.col("src_port"))
+
+    def sent(swapped: bool) -> list[Column]:
+        mine = F.col("swapped") == swapped
+        return [F.count(F.when(mine, 1)).alias(f"pkts_{swapped}"),
+                F.coalesce(F.sum(F.when(mine, F.col("length"))), F.lit(0.0)).alias(f"bytes_{swapped}")]
+
+    sums = lines.groupBy(*key).agg(*sent(False), *sent(True), F.min("ts").alias("start_time"),
+                                   F.max("ts").alias("end_time"), F.min_by("swapped", first).alias("back"))
+    iats = inter_arrival_stats(lines, key)
+
+    def of(source: str, other: str) -> Column:
+        return F.when(F.col("back"), F.col(other)).otherwise(F.col(source))
+
+    zero = F.lit(0.0)
+    return sums.join(iats, on=key, how="left").select(
+        of("one.ip", "other.ip").alias("src_ip"), of("one.port", "other.port").alias("src_port"),
+        of("other.ip", "one.ip").alias("dst_ip"), of("other.port", "one.port").alias("dst_port"),
+        "protocol", "start_time", "end_time",
+        ((F.unix_micros("end_time") - F.unix_micros("start_time")) / 1e6).alias("duration"),
+        of("pkts_False", "pkts_True").alias("fwd_pkts"), of("pkts_True", "pkts_False").alias("bwd_pkts"),
+        of("bytes_False", "bytes_True").alias("fwd_bytes"), of("bytes_True", "bytes_False").alias("bwd_bytes"),
+        F.coalesce("mean_iat", zero).alias("flow_iat_mean"), F.coalesce("std_iat", zero).alias("flow_iat_std"))
+
+
+def line_faults(packets: DataFrame) -> DataFrame:
+    """Packet lines with what is wrong with them: ``dropped``, ``bad_time``, ``bad_length`` and ``bad_port``."""
+    def bad_number(column: str) -> Column:
+        return present(column) & text_to_double(column).isNull()
+
+    needed = [present(c) for c in ("Source_IP", "Destination_IP", "Protocol", "Length", "Time")]
+    return packets.select(
+        "*", (~reduce(lambda a, b: a & b, needed)).alias("dropped"),
+        (present("Time") & parse_time("Time").isNull()).alias("bad_time"), bad_number("Length").alias("bad_length"),
+        (bad_number("Source_Port") | bad_number("Destination_Port")).alias("bad_port"))
+
+
+def capture_quality(packets: DataFrame) -> DataFrame:
+    """Per capture file its lines, and how many of them are repeated, left out of the flows or damaged."""
+    return line_faults(packets).groupBy("Source_File").agg(
+        F.count(F.lit(1)).alias("n_lines"), (F.count(F.lit(1)) - F.count_distinct("No")).alias("n_repeated"),
+        *[F.count_if(fault).alias(f"n_{fault}") for fault in ("dropped", "bad_time", "bad_length", "bad_port")])
+
+
 def transport_view(packets: DataFrame) -> DataFrame:
     """Compact transport projection: lines with both addresses and whole-number ports.
 

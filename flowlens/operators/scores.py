@@ -95,6 +95,39 @@ def suspicious_flows(verdicts: DataFrame, unified: DataFrame) -> DataFrame:
     return unified.join(sus, on="row_no", how="inner").select(*UNIFIED_COLUMNS, v.alias("verdict"))
 
 
+def host_board(ends: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Hosts at either end of suspicious flows, with their flows, peers and the time they were seen.
+
+    ``ends`` has a row per flow: row_no, source, destination and start.
+    """
+    by_flow = verdicts.groupBy("row_no").agg(F.bool_or(F.col("verdict").startswith("Suspicious")).alias("suspicious"),
+                                             F.max(nan_to_null("rerank_score")).alias("rerank_score"))
+    src, dst = F.col("source"), F.col("destination")
+
+    def end(host, peer, is_source, is_destination):
+        return F.struct(host.alias("host"), peer.alias("peer"), F.lit(is_source).alias("as_source"),
+                        F.lit(is_destination).alias("as_destination"))
+
+    both = F.when(src == dst, F.array(end(src, F.lit(None).cast("string"), 1, 1))).otherwise(
+        F.array(end(src, dst, 1, 0), end(dst, src, 0, 1)))
+    rows = ends.join(by_flow, on="row_no", how="left").select(
+        "start", "rerank_score", F.coalesce("suspicious", F.lit(False)).alias("suspicious"),
+        F.explode(both).alias("e")).select("start", "rerank_score", "suspicious", "e.*").where(
+        F.col("host").isNotNull())
+
+    def suspicious(column):
+        return F.when(F.col("suspicious"), F.col(column))
+
+    return rows.groupBy("host").agg(
+        F.count(F.lit(1)).alias("n_flows"), F.count_if("suspicious").alias("n_suspicious"),
+        F.sum(suspicious("as_source")).cast("bigint").alias("n_as_source"),
+        F.sum(suspicious("as_destination")).cast("bigint").alias("n_as_destination"),
+        F.count_distinct(suspicious("peer")).alias("n_peers"),
+        F.max(suspicious("rerank_score")).alias("max_rerank_score"),
+        F.min(suspicious("start")).alias("first_seen"), F.max(suspicious("start")).alias("last_seen")).where(
+        F.col("n_suspicious") > 0)
+
+
 def alert_board(merged: DataFrame, n: int = 200) -> DataFrame:
     """Top ``n`` two-stage rows by reranker probability, with measures for review."""
     rows = merged.where((F.col("detector") == "two_stage") & F.col("rerank_score").isNotNull())

@@ -99,6 +99,15 @@ def suspicious_flow_lookup(spark: SparkSession, root: str) -> DataFrame:
     return scores.suspicious_flows(row_verdicts(spark, root), labelled_flow_unify(spark, root))
 
 
+def host_threat_board(spark: SparkSession, root: str) -> DataFrame:
+    """Which hosts take part in suspicious flows, how often, with how many peers and since when."""
+    columns = {"cic_flows": ("Source_IP", "Destination_IP", "Timestamp"), "ctu_flows": ("SrcAddr", "DstAddr", "StartTime")}
+    ends = [read_table(spark, table_path(root, table)).select(
+        "row_no", F.col(source).alias("source"), F.col(destination).alias("destination"),
+        F.col(start).cast("timestamp").alias("start")) for table, (source, destination, start) in columns.items()]
+    return scores.host_board(ends[0].unionByName(ends[1]).dropDuplicates(["row_no"]), row_verdicts(spark, root))
+
+
 def write_suspicious_rows(rows: DataFrame, path: str) -> None:
     """The rows for investigation as a CSV download (one folder, header line)."""
     rows.write.mode("overwrite").option("header", True).csv(path)

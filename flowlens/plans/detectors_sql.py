@@ -127,6 +127,22 @@ SELECT u.*, CASE WHEN s.rr = 1 THEN 'Suspicious (reranker)' ELSE 'Suspicious (IF
 FROM u JOIN s USING (row_no)
 """
 
+HOSTS_SQL = f"""
+WITH v AS ({ROW_VERDICTS_SQL}),
+s AS (SELECT row_no, bool_or(verdict LIKE 'Suspicious%') AS bad, max(CASE WHEN NOT isnan(rerank_score) THEN rerank_score END) AS rr
+      FROM v GROUP BY 1),
+f AS (SELECT DISTINCT ON (row_no) * FROM (
+        SELECT row_no, Source_IP AS a, Destination_IP AS b, Timestamp AS t FROM cic_flows
+        UNION ALL SELECT row_no, SrcAddr, DstAddr, StartTime FROM ctu_flows)),
+e AS (SELECT row_no, t, a AS host, b AS peer, 1 AS src, (a = b)::INTEGER AS dst FROM f
+      UNION ALL SELECT row_no, t, b, a, 0, 1 FROM f WHERE a IS DISTINCT FROM b)
+SELECT host, count(*) AS n_flows, count(*) FILTER (WHERE bad) AS n_suspicious,
+  sum(src) FILTER (WHERE bad)::BIGINT AS n_as_source, sum(dst) FILTER (WHERE bad)::BIGINT AS n_as_destination,
+  count(DISTINCT peer) FILTER (WHERE bad AND peer <> host) AS n_peers, max(rr) FILTER (WHERE bad) AS max_rerank_score,
+  min(t) FILTER (WHERE bad)::TIMESTAMP AS first_seen, max(t) FILTER (WHERE bad)::TIMESTAMP AS last_seen
+FROM e LEFT JOIN s USING (row_no) WHERE host IS NOT NULL GROUP BY 1 HAVING count(*) FILTER (WHERE bad) > 0
+"""
+
 ALERT_BOARD_SQL = f"""
 WITH m AS ({MERGED_SQL})
 SELECT (row_number() OVER (ORDER BY rerank_score DESC, anomaly_score DESC NULLS LAST, row_no, scored_at DESC) - 1)

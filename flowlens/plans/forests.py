@@ -19,6 +19,7 @@ from flowlens.operators import evaluate, features, sampling, scaling
 from flowlens.operators.common import sorted_top_k_structs, top_rows
 from flowlens.operators.scores import CUTOFF_PERCENTILE
 from flowlens.plans.labelled import labelled_flow_unify
+from flowlens.session import scratch_path
 from flowlens.sources.tables import input_version, read_table, table_path
 
 SEED = 42
@@ -172,11 +173,14 @@ def two_stage_forest(spark: SparkSession, root: str) -> Forest:
 
 
 def forest_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Two-stage features of every flow with its forest score and flag."""
-    forest = two_stage_forest(spark, root)
-    feats = features.two_stage_features(labelled_flow_unify(spark, root))
-    scored = forest.score(feats)
-    return scored.withColumn("if_flag", (F.col("if_score") > 0).cast("int"))
+    """Two-stage features of every flow with its forest score and flag, scored once and kept as a table."""
+    def build():
+        path = scratch_path(spark, "forest-scores")
+        feats = features.two_stage_features(labelled_flow_unify(spark, root))
+        two_stage_forest(spark, root).score(feats).withColumn(
+            "if_flag", (F.col("if_score") > 0).cast("int")).write.parquet(path)
+        return spark.read.parquet(path)
+    return _cached("forest_scores", spark, root, build)
 
 
 def reranker_training_rows(scored: DataFrame, score_col: str = "if_score", seed: int = SEED,
@@ -202,13 +206,25 @@ def reranker_training_set(spark: SparkSession, root: str) -> DataFrame:
     return reranker_training_rows(rows).select("row_no", "label_bin", "role", "split")
 
 
+def reranker_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The training and validation rows of the reranker with their features, kept as a table."""
+    def build():
+        path = scratch_path(spark, "reranker-rows")
+        scored = forest_scores(spark, root)
+        scored.join(reranker_training_rows(scored).select("row_no", "split"), on="row_no").withColumn(
+            "validation", F.col("split") == "validation").write.parquet(path)
+        return spark.read.parquet(path)
+    return _cached("reranker_rows", spark, root, build)
+
+
+def classes(rows: DataFrame) -> set:
+    return {r["label_bin"] for r in rows.select("label_bin").distinct().collect()}
+
+
 def reranker(spark: SparkSession, root: str):
     def build():
-        scored = forest_scores(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
-        rows = reranker_training_rows(scored)
-        train = scored.join(rows.select("row_no", "split"), on="row_no", how="inner").withColumn(
-            "__val", F.col("split") == "validation")
-        return gbt.fit(train, features.TWO_STAGE_FEATURES, "label_bin", seed=SEED, validation="__val", **RERANKER)
+        return gbt.fit(reranker_rows(spark, root), features.TWO_STAGE_FEATURES, "label_bin", seed=SEED,
+                       validation="validation", **RERANKER)
     return _cached("reranker", spark, root, build)
 
 
@@ -220,12 +236,51 @@ def two_stage_rerank(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("row_no", "label_bin", "if_score", "if_flag", "rerank_score", "rerank_pred")
 
 
+def forest_score_table(spark: SparkSession, root: str) -> DataFrame:
+    """Every unified flow with its measures and two-stage scores.
+
+    Without benign flows there is no forest, and without both classes no reranker; their columns are NULL then.
+    """
+    unified = labelled_flow_unify(spark, root)
+    found = classes(unified.select(labels.strict_benign("label").alias("label_bin")))
+    missing = {"if_score": "double", "if_flag": "int", "rerank_score": "double", "rerank_pred": "int"}
+    if 0 not in found:
+        scored = unified.select("row_no", labels.strict_benign("label").alias("label_bin"))
+    elif classes(reranker_rows(spark, root)) != {0, 1}:
+        scored = forest_scores(spark, root).select("row_no", "label_bin", "if_score", "if_flag")
+    else:
+        scored = two_stage_rerank(spark, root)
+    for name, kind in missing.items():
+        if name not in scored.columns:
+            scored = scored.withColumn(name, F.lit(None).cast(kind))
+    return unified.join(scored, on="row_no").select(*unified.columns, "label_bin", *missing)
+
+
 def holdout_precision_at_k(spark: SparkSession, root: str) -> DataFrame:
-    """Precision@K of the reranker over flows that were not in its training set."""
-    used = reranker_training_rows(forest_scores(spark, root)).select("row_no")
-    rest = two_stage_rerank(spark, root).join(used, on="row_no", how="left_anti")
-    return evaluate.precision_at_k(rest, "label_bin", [F.col("rerank_score").desc(), F.col("row_no").asc()],
-                                   [100, 500, 1000, 5000])
+    """Precision at K of the reranker on the validation rows that no tree was fitted on.
+
+    Without flows of both classes there is no reranker: counts are 0 and the precision is NULL.
+    """
+    unified = labelled_flow_unify(spark, root).select(labels.strict_benign("label").alias("label_bin"))
+    if classes(unified) == {0, 1} and classes(reranker_rows(spark, root)) == {0, 1}:
+        rows = gbt.predict(reranker(spark, root), reranker_rows(spark, root).where("validation"),
+                           features.TWO_STAGE_FEATURES, "rerank_score")
+    else:
+        rows = unified.where(F.lit(False)).select("label_bin", F.lit(0).alias("row_no"), F.lit(0.0).alias("rerank_score"))
+    place = F.row_number().over(Window.orderBy(F.col("rerank_score").desc(), F.col("row_no").asc()))
+    malicious = F.col("label_bin") == 1
+    sums = rows.withColumn("__r", place).agg(
+        F.count(F.lit(1)).alias("n_validation"), F.count_if(malicious).alias("n_malicious"),
+        F.array(*[F.struct(F.lit(k).alias("k"), F.count_if(malicious & (F.col("__r") <= k)).alias("hits"))
+                  for k in (100, 500, 1000, 5000)]).alias("at"))
+    n = F.least(F.col("k").cast("bigint"), F.col("n_validation"))
+    return sums.select("n_validation", "n_malicious", F.inline("at")).select(
+        "k", "n_validation", "n_malicious", n.alias("n"), F.when(n > 0, F.col("hits") / n).alias("precision"))
+
+
+def append_precision_history(figures: DataFrame, path: str) -> None:
+    """Add the figures of a training run, with the time, to those of earlier runs."""
+    figures.withColumn("trained_at", F.current_timestamp()).write.mode("append").parquet(path)
 
 
 def save_forest(forest: Forest, path: str) -> None:

@@ -23,6 +23,21 @@ def packet_flow_build(spark: SparkSession, root: str) -> DataFrame:
     return flows.build_flows(packets(spark, root))
 
 
+def packet_conversation_build(spark: SparkSession, root: str) -> DataFrame:
+    """Two-way conversations with the forward and backward measures that the detectors need."""
+    return flows.build_conversations(packets(spark, root))
+
+
+def capture_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Dropped, damaged and repeated lines per capture file."""
+    return flows.capture_quality(packets(spark, root))
+
+
+def write_line_quarantine(packet_lines: DataFrame, path: str) -> None:
+    """The dropped and damaged lines, unchanged and with their faults."""
+    flows.line_faults(packet_lines).where("dropped or bad_time or bad_length or bad_port").write.parquet(path)
+
+
 def write_flow_table(flow_df: DataFrame, path: str) -> None:
     flow_df.write.mode("overwrite").parquet(path)
 
@@ -96,6 +111,49 @@ SELECT src_ip, dst_ip, src_port, dst_port, protocol,
 FROM g GROUP BY ALL
 """
 
+_CONVERSATION_LINES = PACKET_FLOWS_SQL.split("g AS (")[0] + """
+q AS (SELECT *, (src_ip, src_port) > (dst_ip, dst_port) AS swapped,
+        least((src_ip, src_port), (dst_ip, dst_port)) AS one, greatest((src_ip, src_port), (dst_ip, dst_port)) AS other
+      FROM p),
+g AS (
+  SELECT *, CASE WHEN ts IS NOT NULL THEN
+      (epoch_us(ts) // 1000000) - lag(epoch_us(ts) // 1000000) OVER (
+        PARTITION BY one, other, protocol, ts IS NULL ORDER BY ts, No) END AS iat,
+    first_value(src_ip) OVER w AS a_ip, first_value(src_port) OVER w AS a_port,
+    first_value(dst_ip) OVER w AS b_ip, first_value(dst_port) OVER w AS b_port
+  FROM q
+  WINDOW w AS (PARTITION BY one, other, protocol ORDER BY ts NULLS LAST, No, Source_File, src_ip, src_port))
+"""
+
+CONVERSATIONS_SQL = _CONVERSATION_LINES + """
+SELECT a_ip AS src_ip, a_port AS src_port, b_ip AS dst_ip, b_port AS dst_port, protocol,
+  min(ts)::TIMESTAMP AS start_time, max(ts)::TIMESTAMP AS end_time,
+  (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS duration,
+  count(*) FILTER (WHERE src_ip = a_ip AND src_port = a_port) AS fwd_pkts,
+  count(*) FILTER (WHERE NOT (src_ip = a_ip AND src_port = a_port)) AS bwd_pkts,
+  coalesce(sum(length) FILTER (WHERE src_ip = a_ip AND src_port = a_port), 0) AS fwd_bytes,
+  coalesce(sum(length) FILTER (WHERE NOT (src_ip = a_ip AND src_port = a_port)), 0) AS bwd_bytes,
+  coalesce(avg(iat), 0) AS flow_iat_mean, coalesce(stddev_pop(iat), 0) AS flow_iat_std
+FROM g GROUP BY a_ip, a_port, b_ip, b_port, protocol
+"""
+
+CAPTURE_QUALITY_SQL = f"""
+WITH l AS (
+  SELECT Source_File, No, coalesce(Source_IP IN ('', 'N/A'), true) OR coalesce(Destination_IP IN ('', 'N/A'), true)
+      OR coalesce(Protocol IN ('', 'N/A'), true) OR coalesce(Length IN ('', 'N/A'), true)
+      OR coalesce(Time IN ('', 'N/A'), true) AS dropped,
+    Time NOT IN ('', 'N/A') AND try_strptime(Time, '%Y-%m-%d %H:%M:%S.%f') IS NULL AS bad_time,
+    Length NOT IN ('', 'N/A') AND NOT regexp_matches(trim(Length), {_NUM}) AS bad_length,
+    coalesce(Source_Port NOT IN ('', 'N/A') AND NOT regexp_matches(trim(Source_Port), {_NUM}), false)
+      OR coalesce(Destination_Port NOT IN ('', 'N/A') AND NOT regexp_matches(trim(Destination_Port), {_NUM}), false)
+      AS bad_port
+  FROM packets)
+SELECT Source_File, count(*) AS n_lines, count(*) - count(DISTINCT No) AS n_repeated,
+  count(*) FILTER (WHERE dropped) AS n_dropped, count(*) FILTER (WHERE bad_time) AS n_bad_time,
+  count(*) FILTER (WHERE bad_length) AS n_bad_length, count(*) FILTER (WHERE bad_port) AS n_bad_port
+FROM l GROUP BY Source_File
+"""
+
 PROTOCOL_DISTRIBUTION_SQL = """
 SELECT Protocol AS protocol, count(*) AS n, count(*) / sum(count(*)) OVER () AS share
 FROM packets WHERE Protocol IS NOT NULL AND Protocol NOT IN ('', 'N/A') GROUP BY 1

@@ -15,9 +15,12 @@ from flowlens.models import gbt, shapley
 from flowlens.operators.features import TWO_STAGE_FEATURES
 from flowlens.plans import forests, triage
 from flowlens.plans.labelled import labelled_flow_unify, two_stage_features
+from flowlens.plans.packets import packet_conversation_build
 from flowlens.plans.uploads import uploads
 from flowlens.streaming import jobs
 
+from conftest import assert_same_rows
+
 
 def test_reranked_flows_and_their_explanations(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
@@ -92,3 +95,35 @@ def test_stream_scores_uploads_like_the_batch_across_a_restart(spark, data_root,
     found = jobs.read_upload_scores(spark, table).toPandas()[columns].sort_values("upload_row", ignore_index=True)
     expected = score(raw).toPandas()[columns].sort_values("upload_row", ignore_index=True)
     pd.testing.assert_frame_equal(found, expected)
+
+
+def test_score_table_and_holdout_precision(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    unified, table = labelled_flow_unify(spark, folder), forests.forest_score_table(spark, folder)
+    assert_same_rows(table.toPandas()[unified.columns], unified.toPandas())
+    rows = forests.holdout_precision_at_k(spark, folder).orderBy("k").collect()
+    assert [r["k"] for r in rows] == [100, 500, 1000, 5000]
+    for r in rows:
+        assert r["n"] == min(r["k"], r["n_validation"]) and abs(r["precision"] * r["n"] - round(r["precision"] * r["n"])) < 1e-9
+        if r["k"] >= r["n_validation"]:
+            assert r["precision"] == r["n_malicious"] / r["n_validation"]
+
+
+def test_upload_report_keeps_original_cells(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    lines = spark.read.parquet(f"{folder}/flow_uploads.parquet")
+    report = triage.upload_triage_report(spark, folder).persist()
+    assert report.select(*lines.columns).exceptAll(lines).count() == 0
+    assert report.select("upload_row").distinct().count() == report.count() > 0
+    assert report.where("size(reasons) = 0 or not verdict like 'Suspicious%'").count() == 0
+    assert report.groupBy("upload_name").agg(F.count_distinct("upload_verdict").alias("n")).where("n > 1").count() == 0
+
+
+def test_captured_conversations_get_a_verdict(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    scan = triage.capture_threat_scan(spark, folder).toPandas()
+    assert len(scan) == packet_conversation_build(spark, folder).count()
+    cutoff = np.quantile(scan["if_score"], 0.85)
+    expected = np.where(scan["rerank_score"] >= 0.3, "Suspicious (reranker)",
+                        np.where(scan["if_score"] >= cutoff, "Suspicious (IF anomaly)", "Benign"))
+    assert (scan["verdict"] == expected).all()

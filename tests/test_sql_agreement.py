@@ -17,6 +17,8 @@ from conftest import assert_same_rows, duck_views
 
 CASES = [
     (packets.packet_flow_build, packets.PACKET_FLOWS_SQL),
+    (packets.packet_conversation_build, packets.CONVERSATIONS_SQL),
+    (packets.capture_quality_report, packets.CAPTURE_QUALITY_SQL),
     (packets.flow_basic_features, packets.FLOW_BASIC_FEATURES_SQL),
     (packets.transport_packet_view, packets.TRANSPORT_VIEW_SQL),
     (packets.packet_protocol_distribution, packets.PROTOCOL_DISTRIBUTION_SQL),
@@ -53,6 +55,7 @@ CASES = [
     (detectors.row_verdicts, detectors_sql.ROW_VERDICTS_SQL),
     (detectors.dataset_verdict, detectors_sql.DATASET_VERDICT_SQL),
     (detectors.suspicious_flow_lookup, detectors_sql.SUSPICIOUS_SQL),
+    (detectors.host_threat_board, detectors_sql.HOSTS_SQL),
     (detectors.alert_board, detectors_sql.ALERT_BOARD_SQL),
     (detectors.score_histograms, detectors_sql.SCORE_HISTOGRAMS_SQL),
     (detectors.score_export_to_parquet, detectors_sql.SCORE_EXPORT_SQL),
