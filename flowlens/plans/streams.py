@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowlens.operators import unify
 from flowlens.session import scratch_path
 from flowlens.sources.tables import table_path
 from flowlens.streaming import jobs
@@ -25,3 +26,14 @@ def stream_traffic_timeline(spark: SparkSession, root: str) -> DataFrame:
                                         f"{base}/updates", f"{base}/checkpoint")
     query.awaitTermination()
     return jobs.read_timeline(spark, f"{base}/updates")
+
+
+def labelled_flow_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The unified labelled table kept current by streams over both exports; lines are merged by their id."""
+    base = scratch_path(spark, "flow-upsert")
+    current = []
+    for table in ("cic_flows", "ctu_flows"):
+        jobs.start_export_log(spark, table_path(root, table), f"{base}/{table}", f"{base}/{table}-checkpoint"
+                              ).awaitTermination()
+        current.append(jobs.current_lines(spark, f"{base}/{table}"))
+    return unify.unify(*current)

@@ -89,6 +89,22 @@ def read_upload_scores(spark: SparkSession, table: str) -> DataFrame:
                              "verdict string").parquet(table)
 
 
+def start_export_log(spark: SparkSession, source: str, log: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Append the lines of arriving export files, each file exactly once, with the time and name of their file."""
+    version = F.struct("_metadata.file_modification_time", "_metadata.file_path").alias("arrived")
+    writer = (normalise_headers(_stream(spark, source).select("*", version)).writeStream.format("parquet")
+              .option("path", log).option("checkpointLocation", checkpoint).outputMode("append"))
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def current_lines(spark: SparkSession, log: str) -> DataFrame:
+    """The newest version of every line of an export log, so that a line that comes again replaces the earlier one."""
+    lines = spark.read.parquet(log)
+    return lines.groupBy(F.col("row_no").alias("__id")).agg(
+        F.max_by(F.struct(*[c for c in lines.columns if c != "arrived"]), "arrived").alias("line")).select("line.*")
+
+
 def timeline_rows(cic: DataFrame, ctu: DataFrame) -> DataFrame:
     """Canonical (time, duration, label) of both exports, stream or batch alike."""
     roles = unify.canonical_roles([("cic", normalise_headers(cic)), ("ctu", normalise_headers(ctu))])

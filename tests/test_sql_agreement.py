@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from flowlens.plans import (detectors, detectors_sql, labelled, labelled_sql, packets, uploads,
+from flowlens.plans import (detectors, detectors_sql, labelled, labelled_sql, packets, streams, uploads,
                             uploads_sql)
 
 from conftest import assert_same_rows, duck_views
@@ -27,6 +27,7 @@ CASES = [
     (packets.overview_kpis, packets.OVERVIEW_KPIS_SQL),
     (packets.protocol_flow_summary, packets.PROTOCOL_FLOW_SUMMARY_SQL),
     (labelled.labelled_flow_unify, labelled_sql.UNIFIED_SQL),
+    (streams.labelled_flow_upsert, labelled_sql.UNIFIED_SQL),
     (labelled.canonical_role_projection, labelled_sql.CANONICAL_SQL),
     (labelled.label_value_counts, labelled_sql.LABEL_VALUE_COUNTS_SQL),
     (labelled.traffic_timeline, labelled_sql.TRAFFIC_TIMELINE_SQL),

@@ -91,3 +91,20 @@ def test_timeline_late_lines_counted_after_restart(spark, run_dir):
                                 checkpoint).awaitTermination()
     got = {str(r["minute"]): (r["flows"], r["malicious"]) for r in jobs.read_timeline(spark, updates).collect()}
     assert got == {"2026-03-02 10:00:00": (2, 1), "2026-03-02 12:00:00": (2, 1)}
+
+
+def test_a_line_that_comes_again_replaces_the_earlier_one(spark, run_dir):
+    inbox, log, checkpoint = (os.path.join(run_dir, name) for name in ("exports", "log", "log-checkpoint"))
+
+    def arrive(rows, at):
+        before = set(os.listdir(inbox)) if os.path.isdir(inbox) else set()
+        spark.createDataFrame(rows, "row_no long, Label string").coalesce(1).write.mode("append").parquet(inbox)
+        for name in set(os.listdir(inbox)) - before:
+            os.utime(os.path.join(inbox, name), (at, at))
+        for _ in range(2):  # the second start finds nothing new
+            jobs.start_export_log(spark, inbox, log, checkpoint).awaitTermination()
+
+    arrive([(1, "BENIGN"), (2, "Bot")], 1_700_000_000)
+    arrive([(2, None), (3, "Bot")], 1_700_000_100)
+    assert sorted(map(tuple, jobs.current_lines(spark, log).collect())) == [(1, "BENIGN"), (2, None), (3, "Bot")]
+    assert spark.read.parquet(log).count() == 4
