@@ -77,6 +77,9 @@ def _ranges(values: DataFrame, group: list[str], quantiles: list[list[float]]) -
             F.when(large, F.col("near")[2 * every.index(q)]).alias("lo"),
             F.when(large, F.col("near")[2 * every.index(q) + 1]).alias("hi")) for q in qs])
 
-    by_column = reduce(lambda case, i: case.when(F.col("__c") == i, spans(quantiles[i])), range(1, len(quantiles)),
-                       F.when(F.col("__c") == 0, spans(quantiles[0])))
+    by_column = spans(quantiles[0])
+    for qs in quantiles[1:]:
+        if qs != quantiles[0]:
+            by_column = F.when(F.col("__c").isin([i for i, other in enumerate(quantiles) if other == qs]),
+                               spans(qs)).otherwise(by_column)
     return stats.select(*[F.col(g).alias(f"__of{g}") for g in group], by_column.alias("__ranges"))
