@@ -231,6 +231,33 @@ def test_passages_of_common_sentences_and_repeats_are_found(spark):
     assert {(120, 2, 82), (121, 0, 80), (121, 81, 161), (121, 162, 242)} <= sides
 
 
+def test_passages_are_found_among_texts_with_only_a_part_of_them(spark):
+    import random
+    rng = random.Random(11)
+
+    def text(n):
+        return [f"w{rng.randrange(50000)}" for _ in range(n)]
+
+    first, second, notice, ending = text(30), text(29), text(40), text(12)
+    # Made up: the texts with the least and greatest keys hold one part only, for they are many.
+    parts = [text(30) + part + text(30) for part in (first, second, notice) for _ in range(150)]
+    docs = parts + [first + ["old"] + second, first + ["new"] + second, notice + ending, text(9) + notice + ending]
+    docs += [text(20) + ["same"] * n + text(20) for n in [45] * 150 + [80, 80]]
+    rows = [(i, " ".join(d)) for i, d in enumerate(docs)]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    sides = {(r["doc_id"], r["from_word"], r["to_word"]) for r in found} | {
+        (r["other_id"], r["other_from"], r["other_to"]) for r in found}
+    assert {s[0] for s in sides} == {450, 451, 452, 453, 604, 605}
+    assert {(450, 0, 60), (451, 0, 60), (452, 0, 52), (453, 9, 61), (604, 20, 100), (605, 20, 100)} <= sides
+
+
+def test_alignment_reaches_back_from_a_seed_after_a_gap():
+    a, b = [f"a{i}" for i in range(90)], [f"b{i}" for i in range(90)]
+    a[:20] = b[:20] = [f"x{i}" for i in range(20)]
+    a[40:80] = b[40:80] = [f"y{i}" for i in range(40)]
+    assert passages.aligned_runs(a, b, [(3, 3), (55, 55)]) == [(0, 0, 20), (40, 40, 40)]
+
+
 def test_chains_skip_crossing_matches():
     chains = passages.best_chains([(0, 100), (5, 105), (9, 3), (12, 112), (400, 500)])
     assert chains[0] == [(0, 100), (5, 105), (12, 112)]
