@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.llm.common import BROADCAST_ROWS, cut_lineage, look_up, without_lines
+from flowlens.llm.common import BROADCAST_ROWS, WORD, cut_lineage, look_up, without_lines
 
 #: Sketches of 2^8 registers: a relative standard error of 1.04 / 16.
 SKETCH_LOG2 = 8
 SKETCH_ERROR = 1.04 / 2 ** (SKETCH_LOG2 / 2)
 
 
-def _lines(docs: DataFrame, doc_id: str, text: str, site: str, min_words: int) -> DataFrame:
-    """One row per line of at least ``min_words`` words: __id, __text (hash), __site (hash), __at, __line (hash)."""
+def _lines(docs: DataFrame, doc_id: str, text: str, site: str) -> DataFrame:
+    """One row per line that is not blank: __id, __text (hash), __site (hash), __at, __line (hash)."""
     trimmed = F.trim(F.col("__one"))
     return (docs.select(F.col(doc_id).alias("__id"), F.xxhash64(text).alias("__text"),
                         F.when(F.col(site).isNotNull(), F.xxhash64(site)).alias("__site"),
                         F.posexplode(F.split(F.col(text), "\n")).alias("__at", "__one"))
-            .where(F.size(F.split(trimmed, " +")) >= min_words)
+            .where(F.col("__one").rlike(WORD))
             .select("__id", "__text", "__site", "__at", F.xxhash64(trimmed).alias("__line")))
 
 
@@ -43,20 +43,20 @@ def boilerplate_lines(lines: DataFrame, min_sites: int, broadcast_rows: int = BR
     return cut_lineage(sure.unionByName(confirmed).select("line", "home"))
 
 
-def drop_boilerplate(docs: DataFrame, min_sites: int = 10, min_words: int = 3, doc_id: str = "doc_id",
-                     text: str = "text", site: str = "source", broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, min_sites: int = 10, doc_id: str = "doc_id", text: str = "text",
+                     site: str = "source", broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``docs`` without the lines that ``min_sites`` distinct sites or more share.
 
     The document with the smallest id keeps its copy, so no line leaves the corpus. Lines are compared without
-    surrounding blanks; those of fewer than ``min_words`` words are never removed, for short sentences recur by
-    chance. Adds n_removed, the lines removed (an existing column of that name is replaced).
+    surrounding blanks, whatever their length or script; blank lines are never removed. Adds n_removed, the lines
+    removed (an existing column of that name is replaced).
 
     Null and empty texts stay as they are. Rows without a site do not add to a line's spread but lose the line too.
     If all documents with a line lack an id, they keep it. Rows equal in id and text are treated alike. An empty
     table gives an empty result.
     """
     docs = docs.drop("n_removed")
-    lines = _lines(docs, doc_id, text, site, min_words)
+    lines = _lines(docs, doc_id, text, site)
     known = boilerplate_lines(lines, min_sites, broadcast_rows)
     found = (look_up(lines.select("__id", "__text", "__at", "__line"), known, {"__line": "line"},
                      broadcast_rows=broadcast_rows)

@@ -173,7 +173,7 @@ def test_boilerplate_lines(spark, docs, broadcast_rows):
     for r in rows:
         for line in (r["text"] or "").split("\n"):
             line = line.strip(" ")
-            if len(re.split(" +", line)) >= 3:
+            if WORD.search(line):
                 sites[line].add(r["source"])
                 if r["doc_id"] is not None:
                     home[line] = min(home.get(line, r["doc_id"]), r["doc_id"])
@@ -193,6 +193,14 @@ def test_boilerplate_near_the_threshold_is_counted_exactly(spark):
     assert {r["doc_id"] // 100 for r in out.where("n_removed > 0").collect()} == set(range(40, 50))
 
 
+def test_short_lines_and_lines_without_spaces_are_boilerplate_too(spark):
+    shared = ["Read more", "Home\tNews\tSport", "続きを読む"]
+    rows = [(i, "\n".join([f"own {i}", *shared, "", " \t", f"end {i}"]), f"s{i}") for i in range(12)]
+    out = lines.drop_boilerplate(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
+    assert {r["doc_id"]: r["text"] for r in out.collect()} == {
+        0: rows[0][1], **{i: f"own {i}\n\n \t\nend {i}" for i in range(1, 12)}}
+
+
 def test_shared_passages(spark, odd):
     import random
     rng = random.Random(5)
