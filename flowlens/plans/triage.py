@@ -26,7 +26,8 @@ UPLOAD_CLEAN = "No strong malware signals detected"
 
 PREVIEW_LINES = 200
 TOP_ALERTS = 1000
-BACKGROUND_ROWS = 5000
+BACKGROUND_ROWS = 20_000
+SUMMARY_ROWS = 5000
 
 
 def flow_scorer(spark: SparkSession, root: str):
@@ -183,8 +184,8 @@ def _top_alerts(spark: SparkSession, root: str, feats: DataFrame) -> DataFrame:
         "top_index", (F.row_number().over(order) - 1).cast("bigint"))
 
 
-def _background(feats: DataFrame) -> DataFrame:
-    return sampling.sample_exact(feats, BACKGROUND_ROWS, "row_no", forests.SEED)
+def _background(feats: DataFrame, rows: int = BACKGROUND_ROWS) -> DataFrame:
+    return sampling.sample_exact(feats, rows, "row_no", forests.SEED)
 
 
 def gbm_shap_explain(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -204,11 +205,11 @@ def write_alert_explanations(explained: DataFrame, path: str) -> None:
 
 
 def global_shap_summary(spark: SparkSession, root: str) -> DataFrame:
-    """How much each feature moves the reranker over the background sample and the top alerts."""
+    """How much each feature moves the reranker over a part of the background sample and the top alerts."""
     feats = two_stage_features(spark, root)
-    names, background = features.TWO_STAGE_FEATURES, _background(feats)
-    rows = background.select(*names).unionByName(_top_alerts(spark, root, feats).select(*names))
-    explained = shapley.explain(rows, background, forests.reranker(spark, root), names)
+    names = features.TWO_STAGE_FEATURES
+    rows = _background(feats, SUMMARY_ROWS).select(*names).unionByName(_top_alerts(spark, root, feats).select(*names))
+    explained = shapley.explain(rows, _background(feats), forests.reranker(spark, root), names)
     values = explained.select(F.posexplode("shap").alias("i", "v"))
     name = F.element_at(F.array(*[F.lit(f) for f in names]), F.col("i") + 1)
     return (values.groupBy(name.alias("feature"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowlens.operators import sampling
-from flowlens.plans import classifiers, uploads
+from flowlens.plans import classifiers, triage, uploads
 
 
 @pytest.fixture(scope="module")
@@ -77,3 +77,10 @@ def test_resample_exact_draws_per_class(spark, skewed):
     totals = {r["label_bin"]: r["c"] for r in got.groupBy("label_bin").agg(F.sum("copies").alias("c")).collect()}
     assert totals == {0: 5000, 1: 5000}
     assert got.where(F.col("copies") < 1).count() == 0
+
+
+def test_explanations_are_measured_against_a_large_background(spark):
+    flows = spark.range(30_000).withColumnRenamed("id", "row_no")
+    background, explained = triage._background(flows), triage._background(flows, triage.SUMMARY_ROWS)
+    assert (background.count(), explained.count()) == (20_000, 5000)
+    assert explained.join(background, "row_no", "left_anti").count() == 0
