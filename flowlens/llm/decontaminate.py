@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.llm.fmindex import FMIndex
@@ -16,6 +16,8 @@ from flowlens.session import ship_library
 #: Letters and digits in lower case, and all characters beyond ASCII; anything else separates words.
 TO_WORDS = bytes(b if b >= 0x80 or chr(b).isdigit() or chr(b).islower() else b + 32 if chr(b).isupper() else 32
                  for b in range(256))
+#: What separates words, as a class of characters in regular expressions.
+BETWEEN = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 #: Words of test items that are searched for in one pass over the corpus.
 BLOCK_WORDS = 5_000_000
 
@@ -106,14 +108,29 @@ def _searcher(block: Broadcast):
     return searched
 
 
+def merged_spans(words: Column) -> Column:
+    """The sorted numbers ``words`` as spans from_word to to_word (exclusive) that neither overlap nor touch."""
+    starts = F.filter(words, lambda w, i: (i == 0) | (F.get(words, i - 1) < w - 1))
+    lasts = F.filter(words, lambda w, i: (i == F.size(words) - 1) | (F.get(words, i + 1) > w + 1))
+    return F.zip_with(starts, lasts, lambda a, b: F.struct(a.alias("from_word"), (b + 1).alias("to_word")))
+
+
+def without_spans(text: Column, spans: Column) -> Column:
+    """``text`` without the words in ``spans`` and what separates each from the next word."""
+    words = F.regexp_extract_all(text, F.lit(f"[^{BETWEEN}]++[{BETWEEN}]*+"), F.lit(0))
+    kept = F.filter(words, lambda _, i: ~F.exists(spans, lambda s: (s["from_word"] <= i) & (i < s["to_word"])))
+    return F.concat(F.regexp_extract(text, f"^[{BETWEEN}]*+", 0), F.array_join(kept, ""))
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, one_in: int = 20,
                        text: str = "text", item_id: str = "item_id", item_text: str = "text",
                        block_words: int = BLOCK_WORDS) -> DataFrame:
-    """``docs`` with n_words, hit_words, n_hit, items, n_items and contaminated.
+    """``docs`` with n_words, hit_words, hit_spans, n_hit, items, n_items and contaminated.
 
     An item is searched for by its windows of ``window`` consecutive words, or whole if it is shorter. hit_words are
     the 0-based numbers of the document's words inside any occurrence, n_hit their count, items the sorted ids, as
-    strings, of the items found. contaminated: at least one word ``one_in`` is a hit.
+    strings, of the items found. contaminated: at least one word ``one_in`` is a hit. hit_spans are the hit words as
+    merged spans, which :func:`without_spans` cuts out of documents that are to be kept.
 
     Each batch of documents that Spark hands to a task is one shard with an index of its own. The test items are the
     query set: they pass through the driver in blocks of ``block_words`` words, each sent to every executor.
@@ -122,7 +139,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     added ones are replaced. An empty table, or no items, gives no hits.
     """
     ship_library(docs.sparkSession)
-    added = ["n_words", "hit_words", "n_hit", "items", "n_items", "contaminated"]
+    added = ["n_words", "hit_words", "hit_spans", "n_hit", "items", "n_items", "contaminated"]
     out = docs.drop(*[c for c in added if c in docs.columns])
     columns, found = out.columns, []
     for i, block in enumerate(_blocks(benchmark, item_id, item_text, window, block_words)):
@@ -135,6 +152,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
 
     return (out.select(*columns, found[0]["n_words"].alias("n_words"), united("words").alias("hit_words"),
                        united("items").alias("items"))
+            .withColumn("hit_spans", merged_spans(F.col("hit_words")))
             .withColumn("n_hit", F.size("hit_words").cast("long")).withColumn("n_items", F.size("items").cast("long"))
             .withColumn("contaminated", (F.col("n_hit") > 0) & (one_in * F.col("n_hit") >= F.col("n_words")))
             .select(*columns, *added))

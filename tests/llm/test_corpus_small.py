@@ -166,6 +166,18 @@ def test_contamination_against_brute_force(spark, docs, data_root, block_words):
         assert r["contaminated"] == bool(hit and 20 * len(hit) >= len(own))
 
 
+def test_benchmark_passages_can_be_cut_out(spark):
+    item = " ".join(f"q{i}" for i in range(20))
+    text = f"\n«Été» {item.upper()}, then {item}; {item}. " + "more words " * 600
+    docs = spark.createDataFrame([(1, text), (2, "nothing here"), (3, None)], "doc_id bigint, text string")
+    found = decontaminate.find_contamination(docs, spark.createDataFrame([(1, item)], "item_id bigint, text string"))
+    rows = {r["doc_id"]: r for r in found.withColumn(
+        "rest", decontaminate.without_spans(found["text"], found["hit_spans"])).collect()}
+    assert [tuple(s) for s in rows[1]["hit_spans"]] == [(1, 21), (22, 62)] and not rows[1]["contaminated"]
+    assert rows[1]["rest"] == "\n«Été» then " + "more words " * 600
+    assert rows[2]["hit_spans"] == rows[3]["hit_spans"] == [] and rows[2]["rest"] == "nothing here"
+
+
 @pytest.mark.parametrize("broadcast_rows", [200_000, 0])
 def test_boilerplate_lines(spark, docs, broadcast_rows):
     rows = docs.collect()
