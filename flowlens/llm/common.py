@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,3 +68,16 @@ def without_lines(text: Column, lines: Column) -> Column:
     kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), lines)
     return (F.when(F.coalesce(F.size(lines), F.lit(0)) <= 0, text)
             .otherwise(F.array_join(F.transform(kept, lambda i: parts[i]), "\n")))
+
+
+def open_store(path: str, write: bool = False):
+    """A file as a binary stream, by its path or URI; folders above a written one are made.
+
+    PyArrow knows the object store that Spark names s3a as s3.
+    """
+    scheme, found, rest = path.partition("://")
+    store, name = fs.FileSystem.from_uri(f"s3://{rest}" if found and scheme in ("s3a", "s3n") else path)
+    if not write:
+        return store.open_input_stream(name, compression=None)
+    store.create_dir(name.rpartition("/")[0], recursive=True)
+    return store.open_output_stream(name, compression=None)
