@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowlens.llm.encoders import Encoder, byte_level, pieces, tokenizer_file
+from flowlens.llm.encoders import Encoder, byte_level, pieces, slices, tokenizer_file
 from flowlens.session import scratch_path, ship_library
 
 GROUP = pa.struct([("a", pa.list_(pa.int32())), ("b", pa.list_(pa.int32()))])
@@ -76,12 +78,19 @@ def align(docs: DataFrame, a: bytes, b: bytes, doc_id: str = "doc_id", text: str
     ship_library(spark)
     models = spark.sparkContext.broadcast((a, b))
 
-    @F.arrow_udf("array<struct<a:array<int>,b:array<int>>>")
-    def grouped(texts: pa.Array) -> pa.Array:
-        return groups_of(texts, byte_level(models.value[0], True), pieces(models.value[1]))
+    def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoders = byte_level(models.value[0], True), pieces(models.value[1])
+        for batch in batches:
+            done = 0
+            for texts in slices(batch.column(1)):
+                yield pa.RecordBatch.from_arrays([batch.column(0)[done:done + len(texts)], groups_of(texts, *encoders)],
+                                                 names=["doc_id", "groups"])
+                done += len(texts)
 
     path = scratch_path(spark, "alignment")
-    docs.select(F.col(doc_id).alias("doc_id"), grouped(F.col(text)).alias("groups")).write.parquet(path)
+    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    docs.mapInArrow(grouped, f"doc_id {kind}, groups array<struct<a:array<int>,b:array<int>>>").write.parquet(path)
     aligned = spark.read.parquet(path)
 
     def ends(side: str):

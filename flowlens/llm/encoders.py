@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -15,15 +16,22 @@ from tokenizers import Tokenizer
 
 SPACE = "▁"
 #: Words that a Python worker remembers; past it, it begins anew. Longer ones are coded each time.
-REMEMBERED, LONGEST = 1_000_000, 60
-#: Characters of texts that are coded at once, but for longer texts.
+REMEMBERED, LONGEST = 800_000, 60
+#: Bytes of texts that are coded at once, but for longer texts.
 AT_ONCE = 4_000_000
 #: Where an English letter meets an ASCII mark, digit or line end, the split pattern of byte-level tokenizers cuts.
 AFTER_LETTER = re.compile(r"(?<=[A-Za-z])(?=[\n!-@\[-`{-~])")
 #: A word after one space.
 PLAIN_WORD = re.compile(r" [^\s]{1,%d}\Z" % (LONGEST - 1))
-#: The end of a word before a space, in the syntax of Arrow.
-BEFORE_SPACE = r"([^\pZ\s\x0b\x1c-\x1f\x{85}]) "
+#: White space before a space, where tokens may hold several, and the end of a word there; in the syntax of Arrow.
+SPACE_RUN, WORD_END = (rf"([{but}\pZ\s\x0b\x1c-\x1f\x{{85}}]) " for but in ("", "^"))
+
+
+def slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """``texts`` in parts of about AT_ONCE bytes."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)) // AT_ONCE
+    cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(texts)]
+    return (texts[a:b] for a, b in zip(cuts, cuts[1:]))
 
 
 class Encoder(dict):
@@ -61,21 +69,20 @@ class Encoder(dict):
 
     def words_of(self, texts: pa.Array) -> pa.ListArray:
         if self.by_word and not any(pc.any(pc.match_substring(texts, t)).as_py() for t in ("\0", *self.whole)):
-            return pc.split_pattern(pc.replace_substring_regex(texts, BEFORE_SPACE, "\\1\0 "), "\0")
+            if pc.any(pc.match_substring_regex(texts, SPACE_RUN)).as_py():
+                return pc.split_pattern(pc.replace_substring_regex(texts, WORD_END, "\\1\0 "), "\0")
+            return pc.split_pattern(pc.replace_substring(texts, " ", "\0 "), "\0")
         return pa.array([[t] if not self.by_word or any(w in t for w in self.whole) else
                          re.split(r"(?<!\s)(?= )", t) for t in texts.to_pylist()], pa.list_(pa.string()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text as a list of 32-bit integers; none for null."""
-        texts = texts.fill_null("")
-        sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // AT_ONCE
-        cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(texts)]
-        return pa.concat_arrays([self._encode(texts[a:b]) for a, b in zip(cuts, cuts[1:])])
+        return pa.concat_arrays([self._encode(part.fill_null("")) for part in slices(texts)])
 
     def _encode(self, texts: pa.Array) -> pa.ListArray:
         words = self.words_of(texts)
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         self.learn([w for w in distinct if w not in self])
         table = list(map(self.__getitem__, distinct))
         ids, sizes = np.frombuffer(b"".join(table), "<i4"), np.fromiter(map(len, table), np.int64, len(table)) // 4
