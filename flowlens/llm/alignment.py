@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from flowlens.llm.encoders import Encoder, byte_level, pieces, slices, tokenizer_file
 from flowlens.session import scratch_path, ship_library
 
+#: Words that a Python worker remembers for each tokenizer.
+REMEMBERED = 400_000
 GROUP = pa.struct([("a", pa.list_(pa.int32())), ("b", pa.list_(pa.int32()))])
 
 
@@ -44,9 +46,11 @@ def groups_of(texts: pa.Array, a: Encoder, b: Encoder) -> pa.ListArray:
     """The groups of tokens of each text with a space before it; none for null, empty and unfaithfully coded texts."""
     full = np.array(pc.fill_null(pc.greater(pc.binary_length(texts), 0), False), bool)
     spaced = pc.binary_join_element_wise(" ", texts.fill_null(""), "")
-    coded, raw = [x.encode(spaced) for x in (a, b)], spaced.cast(pa.binary()).to_pylist()
-    for x, ids in zip((a, b), coded):
-        full &= _bytes_match(ids, x.bytes_of_ids, raw)
+    coded = []
+    for x in (a, b):
+        coded.append(x.encode(spaced))
+        if not x.faithful:
+            full &= _bytes_match(coded[-1], x.bytes_of_ids, spaced.cast(pa.binary()).to_pylist())
     coded = [ids.filter(pa.array(full)) for ids in coded]
     (a_ids, a_sizes), (b_ids, b_sizes) = [(c.flatten().to_numpy(), c.value_lengths().to_numpy()) for c in coded]
     a_ends, b_ends = np.cumsum(a.lengths[a_ids]), np.cumsum(b.lengths[b_ids])
@@ -79,7 +83,7 @@ def align(docs: DataFrame, a: bytes, b: bytes, doc_id: str = "doc_id", text: str
     models = spark.sparkContext.broadcast((a, b))
 
     def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoders = byte_level(models.value[0], True), pieces(models.value[1])
+        encoders = byte_level(models.value[0], True, REMEMBERED), pieces(models.value[1], REMEMBERED)
         for batch in batches:
             done = 0
             for texts in slices(batch.column(1)):

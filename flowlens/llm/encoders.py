@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -16,9 +17,9 @@ from tokenizers import Tokenizer
 
 SPACE = "▁"
 #: Words that a Python worker remembers; past it, it begins anew. Longer ones are coded each time.
-REMEMBERED, LONGEST = 800_000, 60
+REMEMBERED, LONGEST = 1_000_000, 60
 #: Bytes of texts that are coded at once, but for longer texts.
-AT_ONCE = 4_000_000
+AT_ONCE = 2_000_000
 #: Where an English letter meets an ASCII mark, digit or line end, the split pattern of byte-level tokenizers cuts.
 AFTER_LETTER = re.compile(r"(?<=[A-Za-z])(?=[\n!-@\[-`{-~])")
 #: A word after one space.
@@ -35,7 +36,7 @@ def slices(texts: pa.Array) -> Iterator[pa.Array]:
 
 
 class Encoder(dict):
-    """Ids of words as little-endian 32-bit integers, computed on first use.
+    """Ids of words as 32-bit integers, computed on first use.
 
     Texts are cut into words before each space that does not follow white space; tokens of either library end there.
     """
@@ -45,6 +46,12 @@ class Encoder(dict):
     #: Whether words can be coded one by one.
     by_word = True
 
+    def __init__(self, remembered: int):
+        super().__init__()
+        self.remembered = remembered
+        #: Words whose tokens do not join to the same text, and whether the last texts that were coded have none.
+        self.unfaithful, self.faithful = set(), True
+
     def ids_of(self, word: str) -> bytes:
         raise NotImplementedError
 
@@ -60,9 +67,12 @@ class Encoder(dict):
         """Code ``words`` ahead if that is faster than one by one."""
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.ids_of(word)
-        if len(self) >= REMEMBERED:
+        if len(self) >= self.remembered:
             self.clear()
+            self.unfaithful.clear()
+        ids = self.ids_of(word)
+        if b"".join(map(self.bytes_of_ids.__getitem__, array("i", ids))) != word.encode():
+            self.unfaithful.add(word)
         if len(word) <= LONGEST:
             self[word] = ids
         return ids
@@ -77,6 +87,7 @@ class Encoder(dict):
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text as a list of 32-bit integers; none for null."""
+        self.faithful = True
         return pa.concat_arrays([self._encode(part.fill_null("")) for part in slices(texts)])
 
     def _encode(self, texts: pa.Array) -> pa.ListArray:
@@ -85,7 +96,8 @@ class Encoder(dict):
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         self.learn([w for w in distinct if w not in self])
         table = list(map(self.__getitem__, distinct))
-        ids, sizes = np.frombuffer(b"".join(table), "<i4"), np.fromiter(map(len, table), np.int64, len(table)) // 4
+        self.faithful &= self.unfaithful.isdisjoint(distinct)
+        ids, sizes = np.frombuffer(b"".join(table), np.int32), np.fromiter(map(len, table), np.int64, len(table)) // 4
         which = coded.indices.to_numpy()
         ends = np.concatenate(([0], np.cumsum(sizes[which])))
         shift = (np.cumsum(sizes) - sizes)[which] - ends[:-1]
@@ -101,8 +113,8 @@ class ByteLevel(Encoder):
     one, and all texts under a tokenizer that does more than split and merge, are coded as a whole.
     """
 
-    def __init__(self, model: bytes, plain: bool):
-        super().__init__()
+    def __init__(self, model: bytes, plain: bool, remembered: int = REMEMBERED):
+        super().__init__(remembered)
         self.tokenizer = Tokenizer.from_buffer(model)
         self.tokenizer.encode_special_tokens = plain
         parts = json.loads(model)
@@ -114,7 +126,7 @@ class ByteLevel(Encoder):
         self.measure()
 
     def _coded(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("i", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def ids_of(self, word: str) -> bytes:
         if self.by_word and not any(t in word for t in self.whole):
@@ -126,10 +138,10 @@ class ByteLevel(Encoder):
     def learn(self, words: list[str]) -> None:
         """Code words that begin with a space in one call, which is faster, and cut the ids where the words end."""
         words = [w for w in words if PLAIN_WORD.match(w)] if self.by_word else []
-        if len(words) < 8 or len(self) + len(words) > REMEMBERED:
+        if len(words) < 8 or len(self) + len(words) > self.remembered:
             return
         ids = self._coded("".join(words))
-        ends = np.cumsum(self.lengths[np.frombuffer(ids, "<u4")])
+        ends = np.cumsum(self.lengths[np.frombuffer(ids, np.int32)])
         cuts = 4 * np.searchsorted(ends, np.cumsum([len(w.encode()) for w in words])) + 4
         start = 0
         for word, cut in zip(words, cuts.tolist()):
@@ -148,8 +160,8 @@ class ByteLevel(Encoder):
 class Pieces(Encoder):
     """A BPE model of ``sentencepiece``; it puts a space before each text, so ``encode`` expects one there."""
 
-    def __init__(self, model: bytes):
-        super().__init__()
+    def __init__(self, model: bytes, remembered: int = REMEMBERED):
+        super().__init__(remembered)
         self.model = SentencePieceProcessor(model_proto=model)
         self.names = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
         #: No piece has a space after another character.
@@ -158,7 +170,7 @@ class Pieces(Encoder):
 
     def ids_of(self, word: str) -> bytes:
         ids = self.model.encode(word[1:]) if len(word) > 1 else [self.model.piece_to_id(SPACE)] if word else []
-        return np.array(ids, "<u4").tobytes()
+        return array("i", ids).tobytes()
 
     def token_bytes(self) -> list[bytes]:
         return [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace(SPACE, " ").encode()
@@ -172,12 +184,12 @@ def tokenizer_file(name: str) -> bytes:
 
 
 @lru_cache(4)
-def byte_level(model: bytes, plain: bool) -> ByteLevel:
+def byte_level(model: bytes, plain: bool, remembered: int = REMEMBERED) -> ByteLevel:
     """The tokenizer of a file's contents; a Python worker keeps it, and the words it knows, for its next tasks."""
-    return ByteLevel(model, plain)
+    return ByteLevel(model, plain, remembered)
 
 
 @lru_cache(4)
-def pieces(model: bytes) -> Pieces:
+def pieces(model: bytes, remembered: int = REMEMBERED) -> Pieces:
     """As :func:`byte_level`, for a SentencePiece model."""
-    return Pieces(model)
+    return Pieces(model, remembered)
