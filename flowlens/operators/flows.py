@@ -68,6 +68,16 @@ def size_and_time_stats(parsed: DataFrame, key: list[str]) -> DataFrame:
         F.min_by("Source_File", earliest).alias("Source_File"))
 
 
+def iat_columns(lines: str, span: str, squares: str) -> list[Column]:
+    """mean_iat and std_iat from the timed lines, the seconds they span and the sum of the squared gaps between them."""
+    m, s, q = F.col(lines) - 1, F.col(span).cast("decimal(38,0)"), F.col(squares).cast("decimal(38,0)")
+    mean = s.cast("double") / m.cast("double")
+    var = (m.cast("decimal(38,0)") * q - s * s).cast("double") / (m.cast("double") ** 2)
+    timed = F.col(lines) >= 2
+    return [F.when(timed, mean).otherwise(0.0).alias("mean_iat"),
+            F.when(timed, F.sqrt(F.greatest(var, F.lit(0.0)))).otherwise(0.0).alias("std_iat")]
+
+
 def inter_arrival_stats(parsed: DataFrame, key: list[str]) -> DataFrame:
     """Mean and population std of whole-second inter-arrival times per key.
 
@@ -85,13 +95,7 @@ def inter_arrival_stats(parsed: DataFrame, key: list[str]) -> DataFrame:
                  F.sum("c").alias("n_timed"),
                  (F.max("sec") - F.min("sec")).cast(dec).alias("span"),
                  F.coalesce(F.sum(F.col("gap") * F.col("gap")), F.lit(0).cast(dec)).alias("sq")))
-    m = (F.col("n_timed") - 1)
-    mean = F.col("span").cast("double") / m.cast("double")
-    var = (m.cast(dec) * F.col("sq") - F.col("span") * F.col("span")).cast("double") / (m.cast("double") ** 2)
-    return stats.select(
-        *key,
-        F.when(F.col("n_timed") >= 2, mean).otherwise(0.0).alias("mean_iat"),
-        F.when(F.col("n_timed") >= 2, F.sqrt(F.greatest(var, F.lit(0.0)))).otherwise(0.0).alias("std_iat"))
+    return stats.select(*key, *iat_columns("n_timed", "span", "sq"))
 
 
 def build_flows(packets: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowlens.operators import unify
 from flowlens.session import scratch_path
 from flowlens.sources.tables import table_path
-from flowlens.streaming import jobs
+from flowlens.streaming import jobs, packet_flows
 
 
 def stream_score_compaction(spark: SparkSession, root: str) -> DataFrame:
@@ -37,3 +37,11 @@ def labelled_flow_upsert(spark: SparkSession, root: str) -> DataFrame:
                               ).awaitTermination()
         current.append(jobs.current_lines(spark, f"{base}/{table}"))
     return unify.unify(*current)
+
+
+def stream_packet_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Flows of the packet exports, parted by half an hour of silence, built by the keyed stream."""
+    base = scratch_path(spark, "packet-flows")
+    packets = jobs.file_stream(spark, table_path(root, "packets"))
+    packet_flows.start_packet_flows(packets, f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    return packet_flows.read_packet_flows(spark, f"{base}/table", f"{base}/checkpoint")

@@ -28,7 +28,7 @@ SCORE_SCHEMA = ", ".join(f"{n} {t}" for n, t in SCORE_COLUMNS)
 TIMELINE_LATENESS = "3 hours"
 
 
-def _stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """A file stream over ``path`` with the schema of what is there now.
 
     A folder is streamed as it is. A single ``NAME.parquet`` file is streamed as
@@ -57,7 +57,7 @@ def start_score_compaction(spark: SparkSession, source: str, table: str, checkpo
     records which input files were consumed, so a restarted query neither skips
     nor re-writes a batch. Repeated input rows are kept as repeats.
     """
-    writer = (typed_scores(_stream(spark, source)).writeStream.format("parquet")
+    writer = (typed_scores(file_stream(spark, source)).writeStream.format("parquet")
               .option("path", table).option("checkpointLocation", checkpoint)
               .partitionBy("detector").outputMode("append"))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
@@ -75,7 +75,7 @@ def start_upload_scoring(spark: SparkSession, source: str, table: str, checkpoin
 
     ``score`` adds if_score and rerank_score; forest scores from ``cutoff`` on are suspicious.
     """
-    scored = score(normalise_headers(_stream(spark, source))).select(
+    scored = score(normalise_headers(file_stream(spark, source))).select(
         "upload_row", "upload_name", "if_score", "rerank_score",
         verdict_expr(F.col("rerank_score"), F.col("if_score"), F.lit(cutoff)).alias("verdict"))
     writer = (scored.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint)
@@ -92,7 +92,7 @@ def read_upload_scores(spark: SparkSession, table: str) -> DataFrame:
 def start_export_log(spark: SparkSession, source: str, log: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Append the lines of arriving export files, each file exactly once, with the time and name of their file."""
     version = F.struct("_metadata.file_modification_time", "_metadata.file_path").alias("arrived")
-    writer = (normalise_headers(_stream(spark, source).select("*", version)).writeStream.format("parquet")
+    writer = (normalise_headers(file_stream(spark, source).select("*", version)).writeStream.format("parquet")
               .option("path", log).option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -121,7 +121,7 @@ def start_traffic_timeline(spark: SparkSession, cic_source: str, ctu_source: str
     minutes it changed, tagged with the batch id, to ``updates``; the newest
     version of a minute is its current value (see :func:`read_timeline`).
     """
-    rows = timeline_rows(_stream(spark, cic_source), _stream(spark, ctu_source))
+    rows = timeline_rows(file_stream(spark, cic_source), file_stream(spark, ctu_source))
     per_minute = (rows.withWatermark("time", TIMELINE_LATENESS)
                   .groupBy(F.window("time", "1 minute").start.alias("minute"))
                   .agg(F.count(F.lit(1)).alias("flows"),
