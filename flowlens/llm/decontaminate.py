@@ -18,6 +18,8 @@ TO_WORDS = bytes(b if b >= 0x80 or chr(b).isdigit() or chr(b).islower() else b +
                  for b in range(256))
 #: What separates words, as a class of characters in regular expressions.
 BETWEEN = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+#: Words of a shard, but for longer documents; its index takes about 100 bytes a word.
+SHARD_WORDS = 1_000_000
 #: Words of test items that are searched for in one pass over the corpus.
 BLOCK_WORDS = 5_000_000
 
@@ -29,7 +31,8 @@ def words_of(text: bytes | None) -> list[bytes]:
 class Phrases:
     """The windows of a block of test items as numbered words, and the items that each one belongs to."""
 
-    def __init__(self, items: list[tuple[str | None, list[bytes]]], window: int):
+    def __init__(self, items: list[tuple[str | None, list[bytes]]], window: int, shard_words: int):
+        self.shard_words = shard_words
         self.numbers: dict[bytes, int] = {}
         owners: dict[tuple[int, ...], set] = {}
         for name, words in items:
@@ -42,17 +45,28 @@ class Phrases:
             self.by_length[n] = np.array(own, np.int64), [owners[p] for p in own]
         self.shortest = min(self.by_length, default=0)
 
-    def search(self, texts: list[bytes | None]) -> list[dict]:
-        """For each text of a shard its number of words, the words inside occurrences, and the items that occur.
+    def search(self, texts: pa.Array) -> list[dict]:
+        """For each text its number of words, the words inside occurrences, and the items that occur."""
+        number, found, shard, held = self.numbers.get, [], [], 0
+        for text in texts:
+            words = words_of(text.as_py())
+            shard.append(np.fromiter((number(w, 0) for w in words), np.int64, len(words)))
+            held += len(words)
+            if held >= self.shard_words:
+                found += self._search_shard(shard)
+                shard, held = [], 0
+        return found + self._search_shard(shard)
+
+    def _search_shard(self, texts: list[np.ndarray]) -> list[dict]:
+        """As :meth:`search`, for texts of numbered words that share an index.
 
         Words that no test item has cannot be part of an occurrence. They only separate stretches, and stretches
         shorter than the shortest phrase are left out of the index.
         """
-        number, ids, starts = self.numbers.get, [], [0]
-        for text in texts:
-            ids.append(np.fromiter((number(w, 0) for w in words_of(text)), np.int64))
-            ids.append(np.zeros(1, np.int64))
-            starts.append(starts[-1] + len(ids[-2]) + 1)
+        ids, starts = [], [0]
+        for own in texts:
+            ids += [own, np.zeros(1, np.int64)]
+            starts.append(starts[-1] + len(own) + 1)
         found = [{"n_words": b - a - 1, "words": [], "items": []} for a, b in zip(starts, starts[1:])]
         ids, starts = np.concatenate([np.zeros(1, np.int64), *ids]), np.array(starts) + 1
         edges = np.flatnonzero(np.diff((ids > 0).astype(np.int8)))
@@ -85,16 +99,17 @@ class Phrases:
         return found
 
 
-def _blocks(benchmark: DataFrame, item_id: str, text: str, window: int, block_words: int) -> Iterator[Phrases]:
+def _blocks(benchmark: DataFrame, item_id: str, text: str, window: int, block_words: int,
+            shard_words: int) -> Iterator[Phrases]:
     block, held = [], 0
     for name, words in benchmark.select(F.col(item_id).cast("string"), F.col(text).cast("binary")).toLocalIterator():
         if words := words_of(bytes(words or b"")):
             block.append((name, words))
             held += len(words)
             if held >= block_words:
-                yield Phrases(block, window)
+                yield Phrases(block, window, shard_words)
                 block, held = [], 0
-    yield Phrases(block, window)
+    yield Phrases(block, window, shard_words)
 
 
 def _searcher(block: Broadcast):
@@ -102,7 +117,7 @@ def _searcher(block: Broadcast):
 
     @F.arrow_udf("struct<n_words:bigint,words:array<int>,items:array<string>>")
     def searched(texts: pa.Array) -> pa.Array:
-        return pa.array(block.value.search(texts.to_pylist()), pa.struct([
+        return pa.array(block.value.search(texts), pa.struct([
             ("n_words", pa.int64()), ("words", pa.list_(pa.int32())), ("items", pa.list_(pa.string()))]))
 
     return searched
@@ -124,7 +139,7 @@ def without_spans(text: Column, spans: Column) -> Column:
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, one_in: int = 20,
                        text: str = "text", item_id: str = "item_id", item_text: str = "text",
-                       block_words: int = BLOCK_WORDS) -> DataFrame:
+                       block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS) -> DataFrame:
     """``docs`` with n_words, hit_words, hit_spans, n_hit, items, n_items and contaminated.
 
     An item is searched for by its windows of ``window`` consecutive words, or whole if it is shorter. hit_words are
@@ -132,8 +147,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     strings, of the items found. contaminated: at least one word ``one_in`` is a hit. hit_spans are the hit words as
     merged spans, which :func:`without_spans` cuts out of documents that are to be kept.
 
-    Each batch of documents that Spark hands to a task is one shard with an index of its own. The test items are the
-    query set: they pass through the driver in blocks of ``block_words`` words, each sent to every executor.
+    Documents are indexed in shards of ``shard_words`` words. The test items are the query set: they pass through the
+    driver in blocks of ``block_words`` words, each sent to every executor.
 
     Null texts and items have no words. Items without an id cause hits but are not named. Columns with the names of
     added ones are replaced. An empty table, or no items, gives no hits.
@@ -142,7 +157,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     added = ["n_words", "hit_words", "hit_spans", "n_hit", "items", "n_items", "contaminated"]
     out = docs.drop(*[c for c in added if c in docs.columns])
     columns, found = out.columns, []
-    for i, block in enumerate(_blocks(benchmark, item_id, item_text, window, block_words)):
+    for i, block in enumerate(_blocks(benchmark, item_id, item_text, window, block_words, shard_words)):
         searched = _searcher(docs.sparkSession.sparkContext.broadcast(block))
         out = out.withColumn(f"__found{i}", searched(F.col(text).cast("binary")))
         found.append(F.col(f"__found{i}"))

@@ -96,7 +96,8 @@ class ImpactLists:
         return docs[good], scores[good]
 
 
-def _indexes(batches: Iterator[pa.RecordBatch], documents: int, total: int, n_terms: int) -> Iterator[tuple]:
+def _indexes(batches: Iterator[pa.RecordBatch], documents: int, total: int, n_terms: int,
+             index_postings: int) -> Iterator[tuple]:
     """Impact lists over a bounded number of postings each, with the ids of their documents."""
     parts, held = [], 0
 
@@ -115,7 +116,7 @@ def _indexes(batches: Iterator[pa.RecordBatch], documents: int, total: int, n_te
         parts.append((ids, batch.column("n").to_numpy(), terms.value_lengths().to_numpy(),
                       terms.flatten().to_numpy(), times.flatten().to_numpy()))
         held += len(parts[-1][3])
-        if held >= INDEX_POSTINGS:
+        if held >= index_postings:
             yield index()
             parts, held = [], 0
     if parts:
@@ -136,7 +137,8 @@ def _blocks(queries: DataFrame, block_terms: int) -> Iterator[list[tuple]]:
 
 
 def search(docs: DataFrame, queries: DataFrame, k: int = 20, doc_id: str = "doc_id", text: str = "text",
-           item_id: str = "item_id", item_text: str = "text", block_terms: int = BLOCK_TERMS) -> DataFrame:
+           item_id: str = "item_id", item_text: str = "text", block_terms: int = BLOCK_TERMS,
+           index_postings: int = INDEX_POSTINGS) -> DataFrame:
     """The ``k`` documents with the highest scores above 0 for each query: item_id, rank, doc_id and score.
 
     A document scores, for each term of the query, repeats included, the term's weight times its impact in the document.
@@ -144,7 +146,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 20, doc_id: str = "doc_
     scores rank by ascending doc_id, those without an id last.
 
     Texts are read once: only the query terms that each holds are kept. A task then searches its documents through
-    indexes of bounded size, carrying each query's k-th score from one to the next, and returns ``k`` rows a query.
+    indexes of ``index_postings`` postings, carrying each query's k-th score from one to the next, and returns ``k`` rows a query.
     The queries pass through the driver in blocks of ``block_terms`` distinct terms.
 
     Null texts have no terms; queries without terms find nothing. Repeated rows are ranked each. Empty tables give an
@@ -156,7 +158,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 20, doc_id: str = "doc_
     queries = queries.select(item_id, F.col(item_text).cast("binary"))
     out = None
     for block in _blocks(queries, block_terms):
-        found = _search_block(docs, block, k)
+        found = _search_block(docs, block, k, index_postings)
         names = spark.createDataFrame([(i, name) for i, (name, _) in enumerate(block)],
                                       f"query int, item_id {queries.schema[0].dataType.simpleString()}")
         found = found.join(F.broadcast(names), "query").select("item_id", "rank", "doc_id", "score")
@@ -167,7 +169,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 20, doc_id: str = "doc_
     return out
 
 
-def _search_block(docs: DataFrame, block: list[tuple], k: int) -> DataFrame:
+def _search_block(docs: DataFrame, block: list[tuple], k: int, index_postings: int) -> DataFrame:
     spark = docs.sparkSession
     vocabulary: dict[bytes, int] = {}
     for _, terms in block:
@@ -203,7 +205,7 @@ def _search_block(docs: DataFrame, block: list[tuple], k: int) -> DataFrame:
     def ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         queries = weighted.value
         top = [(np.empty(0, np.int64), np.empty(0, np.int64))] * len(queries)
-        for lists, ids in _indexes(batches, documents, total, n_terms):
+        for lists, ids in _indexes(batches, documents, total, n_terms, index_postings):
             for i, (terms, weights) in enumerate(queries):
                 doc_ids, scores = top[i]
                 found, worth = lists.best(terms, weights, k, int(scores[-1]) if len(scores) == k else 1)

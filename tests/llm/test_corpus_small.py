@@ -140,8 +140,8 @@ def test_fm_index_finds_every_occurrence():
             assert sorted(index.locate(np.arange(low, high)).tolist()) == expected
 
 
-@pytest.mark.parametrize("block_words", [5_000_000, 200])
-def test_contamination_against_brute_force(spark, docs, data_root, block_words):
+@pytest.mark.parametrize("block_words, shard_words", [(5_000_000, 1_000_000), (200, 1_000_000), (5_000_000, 300)])
+def test_contamination_against_brute_force(spark, docs, data_root, block_words, shard_words):
     bench = spark.read.parquet(f"{data_root}/sf0.001/benchmark.parquet").union(
         spark.createDataFrame([(900, "two Three"), (901, None), (None, "four one"), (902, "a"), (900, "zzz")],
                               "item_id bigint, text string"))
@@ -154,7 +154,8 @@ def test_contamination_against_brute_force(spark, docs, data_root, block_words):
     by_first = defaultdict(list)
     for item, window in windows:
         by_first[window[0]].append((item, window))
-    for r in decontaminate.find_contamination(docs, bench, block_words=block_words).collect():
+    for r in decontaminate.find_contamination(docs, bench, block_words=block_words,
+                                              shard_words=shard_words).collect():
         own, hit, items = words(r["text"]), set(), set()
         for i, w in enumerate(own):
             for item, window in by_first.get(w, ()):

@@ -119,8 +119,7 @@ def _ranked(rows, items, k):
 
 
 @pytest.mark.parametrize("postings, block_terms", [(4_000_000, 1_000_000), (50, 40)])
-def test_search_against_scoring_all(spark, docs, data_root, monkeypatch, postings, block_terms):
-    monkeypatch.setattr(search, "INDEX_POSTINGS", postings)
+def test_search_against_scoring_all(spark, docs, data_root, postings, block_terms):
     rng = random.Random(4)
     # Made up: few words, so that scores tie and lists are long.
     more = [(1000 + i, " ".join(rng.choices("same word two spaces x y c".split(), k=rng.randrange(1, 30))), 1)
@@ -128,7 +127,8 @@ def test_search_against_scoring_all(spark, docs, data_root, monkeypatch, posting
     docs = docs.select("doc_id", "text").union(spark.createDataFrame(more, "a bigint, b string, c int").drop("c"))
     items = [(r["item_id"], r["text"]) for r in spark.read.parquet(f"{data_root}/sf0.001/benchmark.parquet").collect()[:25]]
     items += [(900, "Same same WORD two"), (901, None), (902, "?!"), (903, "x y"), (904, "unheard")]
-    found = search.search(docs, spark.createDataFrame(items, "item_id bigint, text string"), 20, block_terms=block_terms)
+    found = search.search(docs, spark.createDataFrame(items, "item_id bigint, text string"), 20, block_terms=block_terms,
+                          index_postings=postings)
     rows = [(r["doc_id"], r["text"]) for r in docs.collect()]
     assert sorted(map(tuple, found.collect()), key=str) == sorted(_ranked(rows, items, 20), key=str)
     assert search.search(docs, spark.createDataFrame([], "item_id bigint, text string")).count() == 0
