@@ -10,11 +10,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flowlens.llm.common import cut_lineage
 from flowlens.llm.encoders import Encoder, byte_level, pieces, slices, tokenizer_file
 from flowlens.session import scratch_path, ship_library
 
 #: Words that a Python worker remembers for each tokenizer.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 GROUP = pa.struct([("a", pa.list_(pa.int32())), ("b", pa.list_(pa.int32()))])
 
 
@@ -65,18 +66,13 @@ def groups_of(texts: pa.Array, a: Encoder, b: Encoder) -> pa.ListArray:
 
 
 def align(docs: DataFrame, a: bytes, b: bytes, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """doc_id, groups, counts and best for every document; all three arrays have an element per group.
+    """row (a number of its own), doc_id and groups for every document, kept as a table in the shared folder.
 
     A text with a space before it is coded by the byte-level tokenizer file ``a`` and the SentencePiece model ``b``.
-    Where tokens of both end, a group ends: ``groups`` holds the ids of both sides. The two tokens that end a group
-    are linked. ``counts`` says how often, in all documents, these two ids are linked, and ``best`` whether no id
-    is linked with the same id of ``b`` more often.
+    Where tokens of both end, a group ends: ``groups`` holds the ids of both sides.
 
     Null and empty texts have no groups, nor have those that either tokenizer does not code faithfully. Special
-    tokens inside a text are plain text. Repeated rows count as often as they occur. An empty table gives an empty result.
-
-    Of two linked tokens one ends with the bytes of the other, so their number is bounded by the bytes of both
-    vocabularies, whatever the size of the corpus; the table of counts is sent to every executor.
+    tokens inside a text are plain text. Repeated rows are repeated in the result. An empty table gives an empty result.
     """
     spark = docs.sparkSession
     ship_library(spark)
@@ -94,43 +90,36 @@ def align(docs: DataFrame, a: bytes, b: bytes, doc_id: str = "doc_id", text: str
     path = scratch_path(spark, "alignment")
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    docs.mapInArrow(grouped, f"doc_id {kind}, groups array<struct<a:array<int>,b:array<int>>>").write.parquet(path)
-    aligned = spark.read.parquet(path)
-
-    def ends(side: str):
-        return F.transform("groups", lambda g: F.element_at(g[side], -1))
+    (docs.mapInArrow(grouped, f"doc_id {kind}, groups array<struct<a:array<int>,b:array<int>>>")
+     .select(F.monotonically_increasing_id().alias("row"), "*").write.parquet(path))
+    return spark.read.parquet(path)
 
-    links = (aligned.select(F.explode("groups").alias("g"))
-             .groupBy(*[F.element_at(f"g.{side}", -1).alias(side) for side in ("a", "b")]).agg(F.count("*").alias("n")))
-    most = F.max("n").over(Window.partitionBy("b"))
-    table = links.select("a", "b", "n", (F.col("n") == most).alias("best")).toArrow()
-    keys = _key(*(table[c].to_numpy() for c in ("a", "b")))
-    order = np.argsort(keys)
-    counts = spark.sparkContext.broadcast(
-        (keys[order], table["n"].to_numpy()[order], table["best"].to_numpy()[order]))
 
-    @F.arrow_udf("struct<counts:array<bigint>,best:array<boolean>>")
-    def counted(a: pa.Array, b: pa.Array) -> pa.Array:
-        keys, n, best = counts.value
-        at = np.searchsorted(keys, _key(a.flatten().to_numpy(), b.flatten().to_numpy()))
-        offsets = pa.array(np.append(0, np.cumsum(a.value_lengths().to_numpy())), pa.int32())
-        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, pa.array(x[at])) for x in (n, best)],
-                                          names=["counts", "best"])
+def links(aligned: DataFrame) -> DataFrame:
+    """row, a and b: the two tokens that end each group of :func:`align`."""
+    return (aligned.select("row", F.explode("groups").alias("g"))
+            .select("row", *[F.element_at(f"g.{side}", -1).alias(side) for side in ("a", "b")]))
 
-    return aligned.withColumn("c", counted(ends("a"), ends("b"))).select("doc_id", "groups", "c.counts", "c.best")
 
+def link_counts(aligned: DataFrame) -> DataFrame:
+    """How often, in all documents, two ids are linked: a, b, n and best, whether no id is linked with b more often.
 
-def _key(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return a.astype(np.int64) << 32 | b
+    Of two linked tokens one ends with the bytes of the other, so the rows are bounded by the bytes of both
+    vocabularies, whatever the size of the corpus; the table can be sent to every executor.
+    """
+    most = F.max("n").over(Window.partitionBy("b"))
+    counts = links(aligned).groupBy("a", "b").agg(F.count("*").alias("n"))
+    return cut_lineage(counts.select("a", "b", "n", (F.col("n") == most).alias("best")))
 
 
 def document_alignment(spark: SparkSession, folder: str, a: str = "byte_bpe_50k.json",
                        b: str = "piece_bpe_32k.model") -> DataFrame:
-    """Sizes and digest of the alignment of every document of a folder.
+    """Sizes and digest of the alignment of every document of a folder, and how common its links are.
 
     ``a`` and ``b`` lie in the folder that TOKENIZER_DIR names, or are paths.
     """
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    aligned = align(docs, tokenizer_file(a), tokenizer_file(b))
     zero = F.lit(0).cast("bigint")
 
     def total(side: str):
@@ -139,8 +128,10 @@ def document_alignment(spark: SparkSession, folder: str, a: str = "byte_bpe_50k.
     shown = F.array_join(F.transform("groups", lambda g: F.concat(
         F.array_join(g["a"].cast("array<string>"), ","), F.lit("|"), F.array_join(g["b"].cast("array<string>"), ","))), ";")
     size = F.size("groups").cast("bigint")
-    return align(docs, tokenizer_file(a), tokenizer_file(b)).select(
-        "doc_id", total("a").alias("n_a"), total("b").alias("n_b"), size.alias("n_groups"), size.alias("n_links"),
-        F.size(F.filter("best", lambda x: x)).cast("bigint").alias("n_best"),
-        F.aggregate("counts", zero, lambda n, c: n + c).alias("count_sum"),
-        F.when(size > 0, F.sha2(shown, 256)).otherwise("").alias("groups_sha256"))
+    digests = aligned.select("row", "doc_id", total("a").alias("n_a"), total("b").alias("n_b"), size.alias("n_groups"),
+                             size.alias("n_links"), F.when(size > 0, F.sha2(shown, 256)).otherwise("").alias("groups_sha256"))
+    sums = (links(aligned).join(F.broadcast(link_counts(aligned)), ["a", "b"])
+            .groupBy("row").agg(F.count_if("best").alias("n_best"), F.sum("n").alias("count_sum")))
+    return digests.join(sums, "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", *[F.coalesce(c, zero).alias(c) for c in ("n_best", "count_sum")],
+        "groups_sha256")

@@ -63,7 +63,7 @@ def test_reading_begins_at_checkpoints_and_damage_is_found():
             list(ids.read_file(io.BytesIO(data[:at] + bytes([data[at] ^ 1]) + data[at + 1:])))
 
 
-def test_alignment_against_offsets(files, docs):
+def test_alignment_against_offsets(spark, files, docs, tmp_path):
     a, b = encoders.ByteLevel(files[0], True), encoders.Pieces(files[1])
     rows, expected, links = docs.collect(), {}, Counter()
     for r in rows:
@@ -81,19 +81,23 @@ def test_alignment_against_offsets(files, docs):
     most = Counter()
     for (_, y), n in links.items():
         most[y] = max(most[y], n)
-    got = alignment.align(docs, *files).collect()
+    aligned = alignment.align(docs, *files)
+    got = aligned.collect()
     assert len(got) == len(rows)
     for r in got:
-        groups = expected[r["doc_id"]]
-        assert [(tuple(g["a"]), tuple(g["b"])) for g in r["groups"]] == groups
-        assert r["counts"] == [links[x[-1], y[-1]] for x, y in groups]
-        assert r["best"] == [links[x[-1], y[-1]] == most[y[-1]] for x, y in groups]
-
+        assert [(tuple(g["a"]), tuple(g["b"])) for g in r["groups"]] == expected[r["doc_id"]]
+    assert {(r["a"], r["b"]): (r["n"], r["best"]) for r in alignment.link_counts(aligned).collect()} == {
+        (x, y): (n, n == most[y]) for (x, y), n in links.items()}
 
-def test_alignment_digest(spark, data_root):
-    r = alignment.document_alignment(spark, f"{data_root}/sf0.001").where("n_a > 0").first()
-    assert r["n_groups"] == r["n_links"] <= min(r["n_a"], r["n_b"]) and r["count_sum"] >= r["n_links"] >= r["n_best"]
-    assert re.fullmatch("[0-9a-f]{64}", r["groups_sha256"]) and r["groups_sha256"] != hashlib.sha256(b"").hexdigest()
+    docs.select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    for r in alignment.document_alignment(spark, str(tmp_path)).collect():
+        groups = expected[r["doc_id"]]
+        own = [(links[x[-1], y[-1]], most[y[-1]]) for x, y in groups]
+        digest = ";".join(",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in groups)
+        assert tuple(r)[1:] == (
+            sum(len(x) for x, _ in groups), sum(len(y) for _, y in groups), len(groups), len(groups),
+            sum(n == best for n, best in own), sum(n for n, _ in own),
+            hashlib.sha256(digest.encode()).hexdigest() if groups else "")
 
 
 def _ranked(rows, items, k):
