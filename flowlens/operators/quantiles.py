@@ -1,7 +1,7 @@
 """Exact quantiles of groups that may be too large for one task.
 
-``percentile`` keeps every distinct value of a group in the memory of one task. Here a
-first pass finds, for each quantile, a narrow range of values that surely holds it.
+``percentile`` keeps every distinct value of a group in the memory of one task, which is
+fastest for small tables. For others, a first pass finds, for each quantile, a narrow range of values that surely holds it.
 A second pass counts the values below the range and sorts only those inside.
 """
 
@@ -17,6 +17,8 @@ ACCURACY = 10_000
 MARGIN = 3 / ACCURACY
 # Below this many values the margin is only a few ranks; all distinct values are sorted then.
 MIN_VALUES = 50_000
+# A whole table of at most this many rows is small enough for one task, whatever its groups.
+SMALL_TABLE = 200_000
 
 
 def percentiles(df: DataFrame, wanted: dict[str, list[float]], keys: list[str] | None = None,
@@ -30,6 +32,8 @@ def percentiles(df: DataFrame, wanted: dict[str, list[float]], keys: list[str] |
     ranges may be broadcast; otherwise Spark picks the join by size at run time.
     """
     keys = list(keys or [])
+    if df.limit(SMALL_TABLE + 1).count() <= SMALL_TABLE:
+        return _of_small_table(df, wanted, keys)
     names = {k: f"__k{i}" for i, k in enumerate(keys)}
     group = [*names.values(), "__c"]
     cells = F.array(*[F.struct(F.lit(i).alias("__c"), F.col(c).cast("double").alias("__v"))
@@ -60,6 +64,15 @@ def percentiles(df: DataFrame, wanted: dict[str, list[float]], keys: list[str] |
         for i, (c, qs) in enumerate(wanted.items())])
 
 
+def _of_small_table(df: DataFrame, wanted: dict[str, list[float]], keys: list[str]) -> DataFrame:
+    arrays = [F.coalesce(F.percentile(F.col(c).cast("double"), qs), F.array(*[F.lit(None).cast("double")] * len(qs)))
+              .alias(c) for c, qs in wanted.items()]
+    if not keys:
+        return df.agg(*arrays)
+    known = reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in wanted])
+    return df.where(known).groupBy(*keys).agg(*arrays)
+
+
 def _ranges(values: DataFrame, group: list[str], quantiles: list[list[float]]) -> DataFrame:
     """Per group and column an array of (q, position, lowest and highest value it can have; NULL is no limit).
 

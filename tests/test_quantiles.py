@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from flowlens.operators.common import top_rows
 from flowlens.operators.histograms import gaussian_kde
+from flowlens.operators import quantiles
 from flowlens.operators.quantiles import percentiles
 
 
-def test_percentiles_of_large_small_tied_and_empty_groups(spark):
+@pytest.mark.parametrize("small_table", [200_000, 1_000_000])
+def test_percentiles_of_large_small_tied_and_empty_groups(spark, monkeypatch, small_table):
+    monkeypatch.setattr(quantiles, "SMALL_TABLE", small_table)
     # Group 0 is large enough for the range search, 1 is tiny, 2 repeats few values, 3 has no value, null is a group.
     rows = spark.range(300_000).select(
         F.when(F.col("id") < 200_000, 0).when(F.col("id") < 200_007, 1).when(F.col("id") < 299_000, 2)
