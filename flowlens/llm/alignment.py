@@ -14,8 +14,8 @@ from flowlens.llm.common import cut_lineage
 from flowlens.llm.encoders import Encoder, byte_level, pieces, slices, tokenizer_file
 from flowlens.session import scratch_path, ship_library
 
-#: Words that a Python worker remembers for each tokenizer.
-REMEMBERED = 300_000
+#: Words that a Python worker remembers for each tokenizer, and bytes of texts that it aligns at once.
+REMEMBERED, AT_ONCE = 200_000, 500_000
 GROUP = pa.struct([("a", pa.list_(pa.int32())), ("b", pa.list_(pa.int32()))])
 
 
@@ -82,7 +82,7 @@ def align(docs: DataFrame, a: bytes, b: bytes, doc_id: str = "doc_id", text: str
         encoders = byte_level(models.value[0], True, REMEMBERED), pieces(models.value[1], REMEMBERED)
         for batch in batches:
             done = 0
-            for texts in slices(batch.column(1)):
+            for texts in slices(batch.column(1), AT_ONCE):
                 yield pa.RecordBatch.from_arrays([batch.column(0)[done:done + len(texts)], groups_of(texts, *encoders)],
                                                  names=["doc_id", "groups"])
                 done += len(texts)

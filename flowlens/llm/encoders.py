@@ -28,9 +28,9 @@ PLAIN_WORD = re.compile(r" [^\s]{1,%d}\Z" % (LONGEST - 1))
 SPACE_RUN, WORD_END = (rf"([{but}\pZ\s\x0b\x1c-\x1f\x{{85}}]) " for but in ("", "^"))
 
 
-def slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """``texts`` in parts of about AT_ONCE bytes."""
-    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)) // AT_ONCE
+def slices(texts: pa.Array, size: int = AT_ONCE) -> Iterator[pa.Array]:
+    """``texts`` in parts of about ``size`` bytes."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)) // size
     cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(texts)]
     return (texts[a:b] for a, b in zip(cuts, cuts[1:]))
 
