@@ -11,6 +11,7 @@ import duckdb
 import pandas as pd
 import pytest
 
+from flowlens.plans import forests
 from flowlens.session import build_session
 
 
@@ -36,6 +37,12 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def short_reranker():
+    """Tests of jobs use a reranker of few rounds; how many rounds are kept is tested with the boosted trees."""
+    forests.RERANKER["max_iter"] = 40
+
+
 def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every Parquet table of ``folder`` as a view of the same name."""
     con = duckdb.connect()
