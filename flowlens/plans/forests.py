@@ -7,6 +7,7 @@ and triage job scores with the same fitted models.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -31,6 +32,7 @@ RERANKER = dict(max_iter=700, step=0.03, depth=6, subsample=0.8, feature_subset=
 TOP_CANDIDATES = 350_000
 NEGATIVES = 350_000
 VALIDATION_SHARE = 0.25
+HOLDOUT_SHARE = 0.3
 
 
 @dataclass
@@ -119,25 +121,34 @@ def isoforest_clean_train(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------- per-protocol forests ----------
 
+def protocol_training_rows(benign: DataFrame) -> DataFrame:
+    """Benign rows to fit on: a bounded sample per protocol model, and one of all protocols for 'fallback'."""
+    own = sampling.sample_exact(benign.where(F.col("model_key") != "fallback"), PER_PROTOCOL["max_train"], "row_no",
+                                SEED, group=["model_key"])
+    if benign.count() < PER_PROTOCOL["min_fallback"]:
+        return own
+    return own.unionByName(sampling.sample_exact(benign, PER_PROTOCOL["max_train"], "row_no", SEED).withColumn(
+        "model_key", F.lit("fallback")))
+
+
+def fit_protocol_forests(train: DataFrame) -> Forest:
+    """A forest per model_key of ``train``, without the features that don't vary among the model's rows."""
+    every = train.where(F.col("model_key") == "fallback")
+    screened = scaling.variance_screen(train.where(F.col("model_key") != "fallback"), features.PER_PROTOCOL_FEATURES
+                                       ).where(F.col("model_key") != "fallback")
+    if not every.isEmpty():
+        screened = screened.unionByName(scaling.variance_screen(every, features.PER_PROTOCOL_FEATURES))
+    zeroed: dict = {}
+    for r in screened.where(F.col("dropped") == 1).collect():
+        zeroed.setdefault(r["model_key"], []).append(r["feature"])
+    return fit_forest(train, features.PER_PROTOCOL_FEATURES, PER_PROTOCOL["n_trees"], PER_PROTOCOL["psi"],
+                      PER_PROTOCOL["contamination"], key="model_key", zeroed=zeroed)
+
+
 def per_protocol_forest(spark: SparkSession, root: str) -> Forest:
     def build():
         feats = features.per_protocol_features(labelled_flow_unify(spark, root))
-        benign = feats.where(F.col("label_bin") == 0)
-        own = sampling.sample_exact(benign.where(F.col("model_key") != "fallback"), PER_PROTOCOL["max_train"],
-                                    "row_no", SEED, group=["model_key"])
-        train, screened = own, scaling.variance_screen(own, features.PER_PROTOCOL_FEATURES).where(
-            F.col("model_key") != "fallback")
-        if benign.count() >= PER_PROTOCOL["min_fallback"]:
-            every = sampling.sample_exact(benign, PER_PROTOCOL["max_train"], "row_no", SEED).withColumn(
-                "model_key", F.lit("fallback"))
-            train = own.unionByName(every)
-            screened = screened.unionByName(scaling.variance_screen(every, features.PER_PROTOCOL_FEATURES))
-        screen = screened.where(F.col("dropped") == 1).collect()
-        zeroed: dict = {}
-        for r in screen:
-            zeroed.setdefault(r["model_key"], []).append(r["feature"])
-        return fit_forest(train, features.PER_PROTOCOL_FEATURES, PER_PROTOCOL["n_trees"], PER_PROTOCOL["psi"],
-                          PER_PROTOCOL["contamination"], key="model_key", zeroed=zeroed)
+        return fit_protocol_forests(protocol_training_rows(feats.where(F.col("label_bin") == 0)))
     return _cached("per_protocol", spark, root, build)
 
 
@@ -161,6 +172,56 @@ def per_protocol_reports(scored: DataFrame) -> DataFrame:
     return per.unionByName(glob)
 
 
+def judge_protocol_forests(rows: DataFrame, train: DataFrame, forest: Forest) -> DataFrame:
+    """Per model that scores any of ``rows``: its training rows, dropped features, threshold and hold-out figures.
+
+    ``rows`` have model_key, label_bin, if_score and held_out. The threshold is picked on the rows not held out, where
+    it gives the highest F1; without malicious ones there, a score above 0 counts, the forest's own limit.
+    """
+    known = evaluate.best_cutoff(rows.where(~F.col("held_out")), ["model_key"], "label_bin", "if_score")
+    limit = F.coalesce("threshold", F.lit(sys.float_info.min))  # the least score above 0
+    judged = rows.join(F.broadcast(known), on="model_key", how="left").withColumn(
+        "flag", F.when(F.col("held_out"), (F.col("if_score") >= limit).cast("int")))
+    figures = evaluate.flag_scores(judged, ["model_key"], "label_bin", "flag")
+    counts = judged.groupBy("model_key").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("label_bin") == 1).alias("n_malicious"),
+        F.max(F.coalesce("threshold", F.lit(0.0))).alias("threshold"), F.count_if("held_out").alias("holdout_rows"))
+    dropped = rows.sparkSession.createDataFrame(
+        [(key, sorted(forest.zeroed.get(key, []))) for key in forest.offsets], "model_key string, dropped_features array<string>")
+    fitted = train.groupBy("model_key").agg(F.count(F.lit(1)).alias("train_rows"))
+    zero = F.lit(0.0)
+    return (counts.join(F.broadcast(fitted), on="model_key").join(F.broadcast(dropped), on="model_key")
+            .join(F.broadcast(figures), on="model_key").select(
+        "model_key", "n_rows", "n_malicious", "train_rows", "dropped_features", "threshold", "holdout_rows",
+        *[F.coalesce(c, zero).alias(c) for c in ("precision", "recall", "f1")]))
+
+
+def per_protocol_forest_report(spark: SparkSession, root: str) -> DataFrame:
+    """How well each protocol's forest finds malicious flows that neither it nor its threshold has seen.
+
+    30 % of the rows of each model and class are held out. The models, their thresholds and the report are kept
+    below the checkpoint folder until the tables change.
+    """
+    def build():
+        base = scratch_path(spark, "protocol-report")
+        feats = features.per_protocol_features(labelled_flow_unify(spark, root))
+        sampling.quantile_split(feats, "row_no", ["model_key", "label_bin"], HOLDOUT_SHARE, SEED).withColumnRenamed(
+            "__in", "held_out").write.parquet(f"{base}/rows")
+        rows = spark.read.parquet(f"{base}/rows")
+        protocol_training_rows(rows.where(~F.col("held_out") & (F.col("label_bin") == 0))).write.parquet(
+            f"{base}/train")
+        train = spark.read.parquet(f"{base}/train")
+        forest = fit_protocol_forests(train)
+        forest.score(rows).where(F.col("if_score").isNotNull()).select(
+            "model_key", "label_bin", "held_out", "if_score").write.parquet(f"{base}/scored")
+        judge_protocol_forests(spark.read.parquet(f"{base}/scored"), train, forest).write.parquet(f"{base}/report")
+        report = spark.read.parquet(f"{base}/report")
+        forest.cutoffs = dict.fromkeys(forest.offsets, 0.0) | {r["model_key"]: r["threshold"] for r in report.collect()}
+        save_forest(forest, f"{base}/models")
+        return report
+    return _cached("protocol_report", spark, root, build)
+
+
 # ---------- two-stage forest + reranker ----------
 
 def two_stage_forest(spark: SparkSession, root: str) -> Forest:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.operators import unify
+from flowlens.plans.labelled import labelled_flow_unify
 from flowlens.session import scratch_path
 from flowlens.sources.tables import table_path
-from flowlens.streaming import jobs, packet_flows
+from flowlens.streaming import jobs, merging, packet_flows
 
 
 def stream_score_compaction(spark: SparkSession, root: str) -> DataFrame:
@@ -33,12 +34,21 @@ def labelled_flow_upsert(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "flow-upsert")
     current = []
     for table in ("cic_flows", "ctu_flows"):
-        jobs.start_export_log(spark, table_path(root, table), f"{base}/{table}", f"{base}/{table}-checkpoint"
-                              ).awaitTermination()
-        current.append(jobs.current_lines(spark, f"{base}/{table}"))
+        merging.start_line_merge(spark, table_path(root, table), f"{base}/{table}", f"{base}/{table}-checkpoint"
+                                 ).awaitTermination()
+        current.append(merging.read_merged_lines(spark, f"{base}/{table}"))
     return unify.unify(*current)
 
 
+def live_alert_board(spark: SparkSession, root: str) -> DataFrame:
+    """The 200 highest two-stage alerts, kept current by a stream over the score export."""
+    base = scratch_path(spark, "alert-board")
+    labelled_flow_unify(spark, root).write.parquet(f"{base}/flows")
+    merging.start_alert_board(spark, table_path(root, "score_exports"), spark.read.parquet(f"{base}/flows"),
+                              f"{base}/board", f"{base}/checkpoint").awaitTermination()
+    return merging.read_alert_board(spark, f"{base}/board")
+
+
 def stream_packet_flows(spark: SparkSession, root: str) -> DataFrame:
     """Flows of the packet exports, parted by half an hour of silence, built by the keyed stream."""
     base = scratch_path(spark, "packet-flows")

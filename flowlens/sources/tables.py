@@ -75,19 +75,29 @@ def read_table(spark: SparkSession, path: str | list[str], fmt: str | None = Non
     return reader.options(mode="DROPMALFORMED", columnPruning=False).schema(schema).load(paths)
 
 
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """``path`` as the file system it lies on names it, and that file system."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where, where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def modified(spark: SparkSession, path: str) -> int | None:
     """When a file or folder on any file system that Spark reads was last changed, in ms; None if it doesn't exist."""
-    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    where, files = file_system(spark, path)
     return files.getFileStatus(where).getModificationTime() if files.exists(where) else None
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    where, files = file_system(spark, path)
     return files.exists(where) and files.getFileStatus(where).isDirectory()
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder, sorted; none if there is no such folder."""
+    where, files = file_system(spark, path)
+    return sorted(f.getPath().getName() for f in files.listStatus(where)) if files.exists(where) else []
+
+
 def load_first_available(spark: SparkSession, candidates: list[str], **kwargs) -> DataFrame:
     """Load the first candidate path that exists; raise if none does."""
     for path in candidates:

@@ -33,9 +33,10 @@ def file_stream(spark: SparkSession, path: str, max_files: int | None = None) ->
 
     A folder is streamed as it is. A single ``NAME.parquet`` file is streamed as
     every ``NAME*.parquet`` file of its folder, so later exports dropped beside
-    it (``NAME-0002.parquet`` ...) are picked up as new batches.
+    it (``NAME-0002.parquet`` ...) are picked up as new batches. A file counts
+    whenever it arrives, also with a modification time long before the newest one's.
     """
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFileAge", "36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if is_folder(spark, path):
@@ -89,25 +90,9 @@ def read_upload_scores(spark: SparkSession, table: str) -> DataFrame:
                              "verdict string").parquet(table)
 
 
-def start_export_log(spark: SparkSession, source: str, log: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Append the lines of arriving export files, each file exactly once, with the time and name of their file."""
-    version = F.struct("_metadata.file_modification_time", "_metadata.file_path").alias("arrived")
-    writer = (normalise_headers(file_stream(spark, source).select("*", version)).writeStream.format("parquet")
-              .option("path", log).option("checkpointLocation", checkpoint).outputMode("append"))
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def current_lines(spark: SparkSession, log: str) -> DataFrame:
-    """The newest version of every line of an export log, so that a line that comes again replaces the earlier one."""
-    lines = spark.read.parquet(log)
-    return lines.groupBy(F.col("row_no").alias("__id")).agg(
-        F.max_by(F.struct(*[c for c in lines.columns if c != "arrived"]), "arrived").alias("line")).select("line.*")
-
-
-def timeline_rows(cic: DataFrame, ctu: DataFrame) -> DataFrame:
-    """Canonical (time, duration, label) of both exports, stream or batch alike."""
-    roles = unify.canonical_roles([("cic", normalise_headers(cic)), ("ctu", normalise_headers(ctu))])
+def timeline_rows(exports: list[tuple[str, DataFrame]]) -> DataFrame:
+    """Canonical (time, duration, label) of labelled exports, stream or batch alike."""
+    roles = unify.canonical_roles([(source, normalise_headers(lines)) for source, lines in exports])
     return roles.where(F.col("time").isNotNull()).select(
         F.col("time").cast("timestamp").alias("time"), "duration", "label")
 
@@ -116,20 +101,21 @@ def start_traffic_timeline(spark: SparkSession, cic_source: str, ctu_source: str
                            once: bool = True) -> StreamingQuery:
     """Keep per-minute flows, summed duration and malicious count as lines arrive.
 
-    Minutes are event-time windows; the watermark holds state for lines up to
-    :data:`TIMELINE_LATENESS` behind the newest time seen. Each batch appends the
-    minutes it changed, tagged with the batch id, to ``updates``; the newest
-    version of a minute is its current value (see :func:`read_timeline`).
+    Minutes are event-time windows. They leave the state once both exports have
+    gone on by more than :data:`TIMELINE_LATENESS`; lines for them that come later
+    still are not counted. Each batch appends the minutes it changed, tagged with
+    the batch id, to ``updates``; the newest version of a minute is its current
+    value (see :func:`read_timeline`).
     """
-    rows = timeline_rows(file_stream(spark, cic_source), file_stream(spark, ctu_source))
-    per_minute = (rows.withWatermark("time", TIMELINE_LATENESS)
-                  .groupBy(F.window("time", "1 minute").start.alias("minute"))
+    cic, ctu = (timeline_rows([(name, file_stream(spark, source))]).withWatermark("time", TIMELINE_LATENESS)
+                for name, source in (("cic", cic_source), ("ctu", ctu_source)))
+    per_minute = (cic.unionByName(ctu).groupBy(F.window("time", "1 minute").alias("minute"))
                   .agg(F.count(F.lit(1)).alias("flows"),
                        F.sum(F.coalesce("duration", F.lit(0.0))).alias("volume"),
                        F.sum(labels.contains_benign_or_normal("label")).cast("bigint").alias("malicious")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        (batch.withColumn("minute", F.col("minute.start")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("append").partitionBy("batch_id").parquet(updates))
 
     writer = (per_minute.writeStream.outputMode("update").option("checkpointLocation", checkpoint)

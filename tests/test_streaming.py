@@ -9,8 +9,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from flowlens.operators import scores
 from flowlens.plans import detectors, labelled, streams
-from flowlens.streaming import jobs
+from flowlens.streaming import jobs, merging
 
 
 @pytest.fixture(scope="module")
@@ -93,8 +94,25 @@ def test_timeline_late_lines_counted_after_restart(spark, run_dir):
     assert got == {"2026-03-02 10:00:00": (2, 1), "2026-03-02 12:00:00": (2, 1)}
 
 
-def test_a_line_that_comes_again_replaces_the_earlier_one(spark, run_dir):
-    inbox, log, checkpoint = (os.path.join(run_dir, name) for name in ("exports", "log", "log-checkpoint"))
+def test_minutes_leave_the_state_once_both_exports_have_gone_on(spark, run_dir):
+    folders = {name: os.path.join(run_dir, name) for name in ("cic", "ctu")}
+
+    def arrive(day):
+        line = spark.createDataFrame([(day, f"2026-03-{day:02d} 10:00:05", "BENIGN")], "row_no long, t string, Label string")
+        for name, time in (("cic", "Timestamp"), ("ctu", "StartTime")):
+            line.select("row_no", F.to_timestamp("t").alias(time), "Label").coalesce(1).write.mode("append").parquet(
+                folders[name])
+        query = jobs.start_traffic_timeline(spark, folders["cic"], folders["ctu"], os.path.join(run_dir, "updates"),
+                                            os.path.join(run_dir, "checkpoint"))
+        query.awaitTermination()
+        return query.lastProgress["stateOperators"][0]["numRowsTotal"]
+
+    assert [arrive(day) for day in (1, 9, 17, 25)][-1] <= 1
+    assert jobs.read_timeline(spark, os.path.join(run_dir, "updates")).count() == 4
+
+
+def test_merged_lines_replace_known_ones_and_leave_other_buckets_alone(spark, run_dir):
+    inbox, table, checkpoint = (os.path.join(run_dir, name) for name in ("exports", "table", "checkpoint"))
 
     def arrive(rows, at):
         before = set(os.listdir(inbox)) if os.path.isdir(inbox) else set()
@@ -102,9 +120,35 @@ def test_a_line_that_comes_again_replaces_the_earlier_one(spark, run_dir):
         for name in set(os.listdir(inbox)) - before:
             os.utime(os.path.join(inbox, name), (at, at))
         for _ in range(2):  # the second start finds nothing new
-            jobs.start_export_log(spark, inbox, log, checkpoint).awaitTermination()
-
-    arrive([(1, "BENIGN"), (2, "Bot")], 1_700_000_000)
-    arrive([(2, None), (3, "Bot")], 1_700_000_100)
-    assert sorted(map(tuple, jobs.current_lines(spark, log).collect())) == [(1, "BENIGN"), (2, None), (3, "Bot")]
-    assert spark.read.parquet(log).count() == 4
+            merging.start_line_merge(spark, inbox, table, checkpoint).awaitTermination()
+        return sorted(map(tuple, merging.read_merged_lines(spark, table).collect()))
+
+    first = [(i, "BENIGN") for i in range(100)]
+    assert arrive(first, 1_700_000_000) == first
+    # the later file carries an older time
+    changed = {**dict(first), 2: None, 100: "Bot"}
+    assert arrive([(2, None), (100, "Bot")], 1_600_000_000) == sorted(changed.items())
+    data = os.path.join(table, "data")
+    assert len(os.listdir(data)) == 2
+    assert len([f for f in os.listdir(os.path.join(data, max(os.listdir(data)))) if f.startswith("folder=")]) <= 2
+    assert arrive([(2, None), (100, "Bot")], 1_700_000_200) == sorted(changed.items())
+
+
+def test_alert_board_after_each_arrival_equals_the_board_of_all_scores_so_far(spark, small, run_dir):
+    inbox, board, checkpoint = (os.path.join(run_dir, name) for name in ("scores", "board", "checkpoint"))
+    rows = spark.read.parquet(os.path.join(small, "score_exports.parquet"))
+    flows = labelled.labelled_flow_unify(spark, small).persist()
+    for part in (2, 0, 1, 0):  # the last file repeats an earlier one
+        rows.where(F.col("row_no") % 3 == part).coalesce(1).write.mode("append").parquet(inbox)
+        merging.start_alert_board(spark, inbox, flows, board, checkpoint, n=50).awaitTermination()
+        expected = scores.alert_board(scores.merge_onto_flows(spark.read.parquet(inbox), flows), 50)
+        assert merging.read_alert_board(spark, board).orderBy("top_index").collect() == expected.orderBy(
+            "top_index").collect()
+        assert spark.read.parquet(merging.latest_version(spark, board)).count() <= 50
+    flows.unpersist()
+
+
+def test_live_alert_board_equals_the_batch_board(spark, small):
+    found, expected = streams.live_alert_board(spark, small), detectors.alert_board(spark, small)
+    assert found.columns == expected.columns
+    assert found.orderBy("top_index").collect() == expected.orderBy("top_index").collect()
