@@ -17,10 +17,16 @@ WHITE = b" \t\n\r\x0b\x0c"
 CONTINUES = bytes(range(0x80, 0xC0))
 SYMBOLS = b"#*$%&|<>"
 
-#: Punctuation doubled within a sentence, as in shouted or symbol-ridden text.
-MARK_RUNS = re.compile(rb"[!?#*$%&=~^+]{2,}")
+#: Marks repeated within a sentence, as in shouted or symbol-ridden text. Those that code and markup double are not here.
+MARK_RUNS = re.compile(rb"[!?#$%~^]{2,}")
 #: Separators of menus and breadcrumbs.
 SEPARATORS = {b"|", b">", b"/", "»".encode(), "·".encode(), "•".encode()}
+#: Marks that begin a heading, quotation or list entry.
+MARKUP = re.compile(rb"(?:(?:#{1,6}|>+|[-*+]|\d+[.)])\s+)+")
+#: What statements and blocks of code end with.
+CODE_ENDS = (b";", b"{", b"}")
+#: Shorter lines are not judged by their marks, unless they have nothing else.
+LEAST_WORDS = 5
 #: Phrases of page furniture; they count in lines of at most BOILERPLATE_WORDS words.
 BOILERPLATE = re.compile(rb"cookie policy|privacy policy|terms of (?:use|service)|all rights reserved|"
                          rb"enable javascript|subscribe to our newsletter|click here|sign in to continue|"
@@ -33,13 +39,25 @@ MEASURES = pa.struct([("n_words", pa.int64()), ("word_chars", pa.int64()), ("n_s
 
 
 def line_fails(line: bytes, words: list[bytes]) -> bool:
-    """Whether a line is noise by its punctuation, a navigation bar or page boilerplate."""
+    """Whether a line is noise by its punctuation, a navigation bar or page boilerplate.
+
+    Repeated marks may make up less than a quarter of its characters. A navigation bar has two separators or more,
+    and they are a quarter of its words. Headings, quotations, list entries, tables and code are not noise for their
+    marks.
+    """
     n = len(words)
-    if 4 * len(MARK_RUNS.findall(line)) >= n:
-        return True
-    if 4 * sum(map(SEPARATORS.__contains__, words)) >= n:
+    if n <= BOILERPLATE_WORDS and BOILERPLATE.search(line.lower()):
         return True
-    return n <= BOILERPLATE_WORDS and BOILERPLATE.search(line.lower()) is not None
+    marks = sum(map(len, MARK_RUNS.findall(line)))
+    separators = sum(map(SEPARATORS.__contains__, words))
+    if not marks and separators < 2 or words[0].startswith(b"|") or words[-1].endswith(CODE_ENDS):
+        return False
+    opening = MARKUP.match(line.lstrip())
+    if opening:
+        marks -= sum(map(len, MARK_RUNS.findall(opening[0])))
+        separators -= sum(map(SEPARATORS.__contains__, opening[0].split()))
+    size = sum(map(len, words))
+    return marks == size or n >= LEAST_WORDS and 4 * marks >= size or separators >= 2 and 4 * separators >= n
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -81,7 +99,7 @@ def assess(docs: DataFrame, min_words: int = 50, max_repeats: float = 0.5, max_l
     """``docs`` with their measures, base_failed, kept and cleaned.
 
     base_failed: fewer than ``min_words`` words, or more than the share ``max_repeats`` of them in repeated
-    three-word windows. Lines are then judged one by one: too many doubled punctuation marks, a navigation bar, or
+    three-word windows. Lines are then judged one by one: too many repeated punctuation marks, a navigation bar, or
     boilerplate phrases. cleaned is the text without the failing lines, and kept is false if base_failed or if
     these lines hold more than the share ``max_loss`` of the text.
 

@@ -89,6 +89,17 @@ def test_quality_removes_lines_then_documents(spark):
     assert not rows[2]["kept"] and not rows[3]["kept"]
 
 
+@pytest.mark.parametrize("line, noise", [
+    ("## Getting started", False), ("**Note**", False), ("if a == b", False), ("i++;", False), ("> I agree", False),
+    ("C++ guide", False), ("What?? No.", False), ("### 1. What is it?", False), ("> > quoted twice by someone", False),
+    ("| name | size | date |", False), ("- one of the two", False), ("x = cost$$ ?? {", False), ("either / or", False),
+    ("Are you sure?! It was the day before.", False), ("!!! $$$ !!!", True), ("Home > Shop > Shoes", True),
+    ("BUY!!! NOW!!! IT IS CHEAP!!!", True), ("Home | News | Sport | Contact", True),
+    ("Read our privacy policy", True)])
+def test_lines_that_are_noise(line, noise):
+    assert quality.line_fails(line.encode(), line.encode().split()) is noise
+
+
 def _simhash(text: str) -> int:
     words = WORD.findall((text or "").translate(LOWER))
     if not words:
