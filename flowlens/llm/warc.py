@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm.common import cut_lineage, look_up
+from flowlens.llm.common import cut_lineage, look_up, open_store
 from flowlens.session import scratch_path, ship_library
 
 #: A new archive is begun once one has this many bytes.
@@ -27,9 +28,9 @@ LEAST_REVISIT = 100
 
 RECORD = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
                     ("refers_to", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
-                    ("payload", pa.binary())])
+                    ("payload", pa.binary()), ("record_id", pa.string())])
 RECORD_DDL = ("page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, "
-              "payload_digest string, payload binary")
+              "payload_digest string, payload binary, record_id string")
 
 
 def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, revisit: bool,
@@ -70,42 +71,69 @@ def members(stream) -> Iterator[Iterator[bytes]]:
         yield pieces()
 
 
+def headers(block: bytes) -> tuple[str, dict[str, str]]:
+    """The first line of a header, and its fields by lower-case name."""
+    first, *lines = block.decode("utf-8", "replace").split("\r\n")
+    return first, {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+
+
+def differs(data: bytes, digest: str) -> bool:
+    """Whether ``data`` has another digest than ``digest``, such as sha1:BASE32 or sha256:hex; unknown ones pass."""
+    kind, _, value = digest.partition(":")
+    kind = kind.lower().replace("-", "")
+    if kind not in ("md5", "sha1", "sha256", "sha512"):
+        return False
+    found = hashlib.new(kind, data)
+    coded = base64.b32encode(found.digest()).decode().rstrip("=")
+    return value.lower() != found.hexdigest() and value.upper().rstrip("=") != coded
+
+
+def page_of(urn: str) -> int | None:
+    """The page that a record id written by :func:`record` names."""
+    found = re.fullmatch(r"<urn:page:(-?\d+)>", urn)
+    return int(found[1]) if found else None
+
+
 def parse(pieces: Iterator[bytes]) -> dict:
-    """One record from its unpacked pieces; raises ValueError if its length or digest is not as it says."""
-    data = bytearray()
+    """One record from its unpacked pieces; raises ValueError if its length or a digest is not as it says.
 
-    def upto(mark: bytes) -> bytes:
-        start = 0
-        while (at := data.find(mark, start)) < 0:
-            start = max(0, len(data) - len(mark) + 1)
-            data.extend(next(pieces))
-        head = bytes(data[:at])
-        del data[:at + len(mark)]
-        return head
-
-    version, *lines = upto(b"\r\n\r\n").decode().split("\r\n")
-    fields = dict(line.split(": ", 1) for line in lines)
+    The payload is the HTTP body of responses, requests and revisits, and the whole block of other records. Its digest
+    is not verified where the body is truncated or stored in chunks, as archives differ in what it covers then.
+    """
+    data = bytearray()
+    while (end := data.find(b"\r\n\r\n")) < 0:
+        piece = next(pieces, None)
+        if piece is None:
+            raise ValueError("a record ends within its header")
+        data.extend(piece)
+    version, fields = headers(bytes(data[:end]))
     if not version.startswith("WARC/"):
         raise ValueError("not a WARC record")
+    del data[:end + 4]
     for piece in pieces:
         data.extend(piece)
-    if len(data) != int(fields["Content-Length"]) + 4 or not data.endswith(b"\r\n\r\n"):
-        raise ValueError(f"{fields['WARC-Record-ID']}: wrong length")
+    name, kind = fields.get("warc-record-id", ""), fields.get("warc-type", "").lower()
+    if len(data) != int(fields["content-length"]) + 4 or not data.endswith(b"\r\n\r\n"):
+        raise ValueError(f"{name}: wrong length")
     del data[-4:]
-    http = upto(b"\r\n\r\n").decode()
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
-    revisit = fields["WARC-Type"] == "revisit"
-    if not revisit and hashlib.sha256(data).hexdigest() != digest:
-        raise ValueError(f"{fields['WARC-Record-ID']}: wrong payload digest")
-
-    def page(urn: str) -> int | None:
-        number = urn.removeprefix("<urn:page:").removesuffix(">")
-        return int(number) if number else None
-
-    return {"page_id": page(fields["WARC-Record-ID"]), "url": fields.get("WARC-Target-URI"),
-            "record_type": fields["WARC-Type"], "refers_to": page(fields.get("WARC-Refers-To", "")),
-            "payload_bytes": int(http.rsplit("Content-Length: ", 1)[1]), "payload_digest": digest,
-            "payload": None if revisit else bytes(data)}
+    if differs(data, fields.get("warc-block-digest", "")):
+        raise ValueError(f"{name}: wrong block digest")
+    http: dict[str, str] = {}
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        end = data.find(b"\r\n\r\n")
+        http = headers(bytes(data[:end] if end >= 0 else data))[1]
+        del data[:end + 4 if end >= 0 else len(data)]
+    digest, revisit = fields.get("warc-payload-digest", ""), kind == "revisit"
+    whole = "warc-truncated" not in fields and "transfer-encoding" not in http
+    if not revisit and whole and differs(data, digest):
+        raise ValueError(f"{name}: wrong payload digest")
+    size = http.get("content-length", "")
+    known = digest[7:].lower() if digest.lower().startswith("sha256:") else None
+    return {"page_id": page_of(name), "url": fields.get("warc-target-uri"), "record_type": kind,
+            "refers_to": page_of(fields.get("warc-refers-to", "")),
+            "payload_bytes": (int(size) if size.isdigit() else None) if revisit else len(data),
+            "payload_digest": known if revisit else hashlib.sha256(data).hexdigest(),
+            "payload": None if revisit else bytes(data), "record_id": name}
 
 
 def write_archives(pages: DataFrame, folder: str, date: str | None = None) -> DataFrame:
@@ -128,8 +156,6 @@ def write_archives(pages: DataFrame, folder: str, date: str | None = None) -> Da
     pages = look_up(pages, shared, {"digest": "of"}, "left")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(folder)
-        store.create_dir(base, recursive=True)
         out, done = None, []
         for batch in batches:
             for row in zip(*(batch.column(c) for c in ("page_id", "url", "payload", "digest", "first"))):
@@ -138,8 +164,7 @@ def write_archives(pages: DataFrame, folder: str, date: str | None = None) -> Da
                     if out:
                         out.close()
                     done.append({"path": f"{folder.rstrip('/')}/{uuid.uuid4().hex}.warc.gz", "records": 0, "bytes": 0})
-                    out = store.open_output_stream(f"{base.rstrip('/')}/{done[-1]['path'].rsplit('/', 1)[1]}",
-                                                   compression=None)
+                    out = open_store(done[-1]["path"], write=True)
                 member = record(page_id, url, body, digest, first, first is not None and first != page_id, date)
                 out.write(member)
                 done[-1]["records"] += 1
@@ -155,17 +180,18 @@ def write_archives(pages: DataFrame, folder: str, date: str | None = None) -> Da
 def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
     """The records of the archives that the column path names; each archive is read in sequence by one task.
 
-    Lengths and digests are verified, and a wrong one fails the job. payload is null for revisits, and for all
-    records unless ``payloads``.
+    Archives of other crawlers are read too, with all their record types: record_id and url tell their records apart,
+    as page_id and refers_to are null there. payload_digest is the SHA-256 of the payload, null for revisits that
+    name another digest. Lengths and digests are verified, and a wrong one fails the job. payload is null for
+    revisits, and for all records unless ``payloads``.
     """
     ship_library(archives.sparkSession)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column("path").to_pylist():
-                store, name = fs.FileSystem.from_uri(path)
                 rows, held = [], 0
-                with store.open_input_stream(name, compression=None) as stream:
+                with open_store(path) as stream:
                     for member in members(stream):
                         row = parse(member)
                         if not payloads:
@@ -184,4 +210,4 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages of a folder below the shared checkpoint folder and list what the archives hold."""
     pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html")
-    return read_archives(write_archives(pages, scratch_path(spark, "warc")), payloads=False).drop("payload", "url")
+    return read_archives(write_archives(pages, scratch_path(spark, "warc")), payloads=False).drop("payload", "url", "record_id")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import os
@@ -83,6 +84,34 @@ def test_damaged_records_are_refused():
             warc.parse(iter([bad]))
 
 
+def test_archives_of_other_crawlers_are_read(spark, tmp_path):
+    # made-up records of the kinds, digests and spellings that public crawls have
+    body = "grüße".encode()
+    sha1 = "sha1:" + base64.b32encode(hashlib.sha1(body).digest()).decode()
+    http = b"HTTP/1.1 200 OK\r\ncontent-type:text/html\r\n\r\n"
+
+    def made(kind, block, *fields):
+        head = [f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{kind}>", f"content-length:{len(block)}", *fields]
+        return "\r\n".join(["WARC/1.0", *head, "", ""]).encode() + block + b"\r\n\r\n"
+
+    web = "Content-Type: application/http; msgtype=response"
+    response = made("response", http + body, web, f"WARC-Payload-Digest: {sha1}", "WARC-Target-URI: http://a/")
+    records = [made("warcinfo", b"software: made up\r\n", "Content-Type: application/warc-fields"),
+               made("request", b"GET / HTTP/1.1\r\nHost: a\r\n\r\n", web), response,
+               made("revisit", http, web, f"WARC-Payload-Digest: {sha1}"), made("metadata", b""),
+               made("resource", body, "WARC-Block-Digest: unknown:1")]
+    path = tmp_path / "other.warc.gz"
+    path.write_bytes(b"".join(map(gzip.compress, records)))
+    rows = warc.read_archives(spark.createDataFrame([(str(path),)], "path string")).collect()
+    assert [(r["record_type"], r["payload"]) for r in rows] == [
+        ("warcinfo", b"software: made up\r\n"), ("request", b""), ("response", body), ("revisit", None),
+        ("metadata", b""), ("resource", body)]
+    assert (rows[2]["url"], rows[2]["record_id"], rows[2]["page_id"]) == ("http://a/", "<urn:uuid:response>", None)
+    assert (rows[2]["payload_digest"], rows[3]["payload_digest"]) == (hashlib.sha256(body).hexdigest(), None)
+    with pytest.raises(ValueError, match="wrong payload digest"):
+        warc.parse(iter([response.replace(b"gr", b"gl")]))
+
+
 def test_url_parts_and_rules(spark):
     rules = [urls.Rule("block", "net"), urls.Rule("allow", "example.net", "/en/"), urls.Rule("block", "example.com", "/de/"),
              urls.Rule("allow", "org", "/fr")]
