@@ -15,8 +15,10 @@ from flowlens.llm.components import connected_components
 from flowlens.session import ship_library
 
 HASH_SEED = 42
-#: Fingerprints of one tile; a comparison of two tiles holds at most a few of these squared bits in memory.
-TILE = 512
+#: Fingerprints that share a part of their bits and are compared by one call; where more share it, they are tiled.
+BUCKET = 2048
+#: Fingerprints of one tile, and of one step of a comparison.
+TILE, STEP = 512, 64
 #: Hashes whose bits are counted at once.
 CHUNK = 1 << 16
 
@@ -44,7 +46,11 @@ def fingerprint(text: Column, shingle: int = 3) -> Column:
 
 
 def links_between(left: np.ndarray, right: np.ndarray, radius: int) -> list[dict]:
-    """Links that connect all fingerprints of two tiles within ``radius`` bits, without closing circles."""
+    """Links that connect all fingerprints of two tiles within ``radius`` bits, without closing circles.
+
+    Both sides are put in the order of their population counts. Steps of the left side meet only that part of the right
+    one whose counts differ by ``radius`` at most.
+    """
     parent: dict[int, int] = {}
 
     def top(x: int) -> int:
@@ -52,35 +58,74 @@ def links_between(left: np.ndarray, right: np.ndarray, radius: int) -> list[dict
             parent[x] = x = parent[parent[x]]
         return x
 
+    left, right = [side[np.argsort(np.bitwise_count(side.view(np.uint64)))] for side in (left, right)]
+    ones, others = [np.bitwise_count(side.view(np.uint64)).astype(np.int64) for side in (left, right)]
     links = []
-    for start in range(0, len(left), 64):
-        differ = left[start:start + 64, None].view(np.uint64) ^ right[None, :].view(np.uint64)
+    for start in range(0, len(left), STEP):
+        stop = min(start + STEP, len(left))
+        first = np.searchsorted(others, ones[start] - radius)
+        near = right[first:np.searchsorted(others, ones[stop - 1] + radius, "right")]
+        differ = left[start:stop, None].view(np.uint64) ^ near[None, :].view(np.uint64)
         rows, cols = np.nonzero(np.bitwise_count(differ) <= radius)
-        for a, b in zip(left[start + rows].tolist(), right[cols].tolist()):
+        for a, b in zip(left[start + rows].tolist(), near[cols].tolist()):
             if top(a) != top(b):
                 parent[top(a)] = top(b)
                 links.append({"a": a, "b": b})
     return links
 
 
-def near_fingerprints(prints: DataFrame, radius: int = 2, parts: int = 4) -> DataFrame:
+def shared_parts(prints: DataFrame, radius: int) -> DataFrame:
+    """fingerprint and bucket: each distinct fingerprint once for each of ``radius`` + 1 equal parts of its bits.
+
+    Two fingerprints that differ in ``radius`` bits agree in one part at least, so they have a bucket in common.
+    """
+    cuts = [64 * i // (radius + 1) for i in range(radius + 2)]
+    masks = [(1 << high) - (1 << low) for low, high in zip(cuts, cuts[1:])]
+    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
+    parts = [F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m).cast("long"))) for i, m in enumerate(signed)]
+    return prints.select("fingerprint").distinct().select("fingerprint", F.explode(F.array(*parts)).alias("bucket"))
+
+
+def near_fingerprints(prints: DataFrame, radius: int = 2, bucket: int = BUCKET) -> DataFrame:
     """Links a, b that connect all values of the BIGINT column fingerprint within ``radius`` bits of each other.
 
-    Fingerprints are tiled by the population counts of their ``parts`` equal parts. Two tiles are compared only if
-    these counts differ by ``radius`` in sum at most: each differing bit changes one of them by one. What remains is
-    compared in full by exclusive-or. Twice the parts skip more pairs of tiles and send each tile to more others.
+    Only fingerprints that share a part of their bits are compared, in full by exclusive-or: of unlike ones about one
+    pair in 840,000 for two bits. Parts that more than ``bucket`` fingerprints share are split into tiles.
+    """
+    parts = shared_parts(prints, radius)
+    crowded = cut_lineage(parts.groupBy(F.col("bucket").alias("of")).count().where(F.col("count") > bucket).select("of"))
+    groups = (look_up(parts, crowded, {"bucket": "of"}, "left_anti")
+              .groupBy("bucket").agg(F.collect_list("fingerprint").alias("left")).where(F.size("left") > 1))
+    pairs = groups.select("left", F.col("left").alias("right"))
+    if not crowded.isEmpty():
+        pairs = pairs.union(_tile_pairs(look_up(parts, crowded, {"bucket": "of"}, "left_semi"), radius))
+
+    @F.arrow_udf("array<struct<a:bigint,b:bigint>>")
+    def linked(left: pa.Array, right: pa.Array) -> pa.Array:
+        found = [links_between(a.values.to_numpy(), b.values.to_numpy(), radius) for a, b in zip(left, right)]
+        return pa.array(found, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+
+    return pairs.select(F.explode(linked("left", "right")).alias("l")).select("l.a", "l.b")
+
+
+def _tile_pairs(prints: DataFrame, radius: int, parts: int = 4) -> DataFrame:
+    """left and right: pairs of tiles of a bucket that may hold fingerprints within ``radius`` bits of each other.
+
+    Fingerprints are tiled by the population counts of their ``parts`` equal parts. Two tiles are paired only if
+    these counts differ by ``radius`` in sum at most: each differing bit changes one of them by one. Twice the parts
+    skip more pairs of tiles and send each tile to more others.
     """
     width = 64 // parts
     base = width + 1
     counts = [F.bit_count(F.shiftrightunsigned("fingerprint", i * width).bitwiseAND(F.lit((1 << width) - 1)))
               for i in range(parts)]
     tile = sum((c.cast("long") * base ** i for i, c in enumerate(counts)), F.lit(0).cast("long"))
-    prints = prints.select("fingerprint").distinct().withColumn("tile", tile)
-    sizes = cut_lineage(prints.groupBy(F.col("tile").alias("of"))
+    prints = prints.withColumn("tile", tile)
+    sizes = cut_lineage(prints.groupBy(F.col("bucket").alias("in"), F.col("tile").alias("of"))
                         .agg(F.ceil(F.count("*") / TILE).cast("long").alias("blocks")))
-    tiles = cut_lineage(look_up(prints, sizes, {"tile": "of"})
+    tiles = cut_lineage(look_up(prints, sizes, {"bucket": "in", "tile": "of"})
                         .withColumn("block", F.pmod(F.xxhash64("fingerprint"), "blocks"))
-                        .groupBy("tile", "block").agg(F.collect_list("fingerprint").alias("prints")))
+                        .groupBy("bucket", "tile", "block").agg(F.collect_list("fingerprint").alias("prints")))
 
     steps = [s for s in product(range(-radius, radius + 1), repeat=parts)
              if sum(map(abs, s)) <= radius and s >= (0,) * parts]
@@ -89,17 +134,11 @@ def near_fingerprints(prints: DataFrame, radius: int = 2, parts: int = 4) -> Dat
     left = tiles.withColumn("step", step)
     for i in range(parts):
         left = left.where((digit[i] + F.col("step")[i]).between(0, width))
-    left = left.select(sum((F.col("step")[i] * base ** i for i in range(parts)), F.col("tile")).alias("other"),
-                       F.col("tile").alias("from"), F.col("block").alias("from_block"),
-                       F.col("prints").alias("left"))
-    pairs = left.join(tiles, F.col("other").eqNullSafe(F.col("tile"))).where("other <> from or from_block <= block")
-
-    @F.arrow_udf("array<struct<a:bigint,b:bigint>>")
-    def linked(left: pa.Array, right: pa.Array) -> pa.Array:
-        found = [links_between(a.values.to_numpy(), b.values.to_numpy(), radius) for a, b in zip(left, right)]
-        return pa.array(found, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
-
-    return pairs.select(F.explode(linked("left", "prints")).alias("l")).select("l.a", "l.b")
+    left = left.select(F.col("bucket").alias("in"),
+                       sum((F.col("step")[i] * base ** i for i in range(parts)), F.col("tile")).alias("other"),
+                       F.col("tile").alias("from"), F.col("block").alias("from_block"), F.col("prints").alias("left"))
+    same = F.col("in").eqNullSafe(F.col("bucket")) & F.col("other").eqNullSafe(F.col("tile"))
+    return left.join(tiles, same).where("other <> from or from_block <= block").select("left", F.col("prints").alias("right"))
 
 
 def _classes(prints: DataFrame, radius: int) -> DataFrame:
@@ -145,9 +184,18 @@ def drop_near_duplicates(docs: DataFrame, radius: int = 2, shingle: int = 3, doc
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
     first = prints.groupBy(F.col("fingerprint").alias("of")).agg(F.min(rank).alias("first"))
     kept = (_classes(prints, radius).join(first, F.col("print") == F.col("of"))
-            .groupBy("class").agg(F.min("first").alias("first")).select(F.col("first.key").alias("__kept")))
-    return (docs.withColumn("__key", key).join(cut_lineage(kept), F.col("__key") == F.col("__kept"), "left_semi")
-            .dropDuplicates(["__key"]).drop("__key"))
+            .groupBy("class").agg(F.min("first").alias("first")).select(F.col("first.key").alias("kept")))
+    repeated = prints.groupBy(F.col("key").alias("of")).count().where("count > 1")
+    kept = cut_lineage(kept.join(repeated, F.col("kept") == F.col("of"), "left")
+                       .select("kept", F.col("of").isNotNull().alias("repeated")))
+
+    def rows(which: Column) -> DataFrame:
+        return docs.withColumn("__key", key).join(kept.where(which), F.col("__key") == F.col("kept"), "left_semi")
+
+    once = rows(~F.col("repeated")).drop("__key")
+    if kept.where("repeated").isEmpty():
+        return once
+    return once.union(rows(F.col("repeated")).dropDuplicates(["__key"]).drop("__key"))
 
 
 def simhash_components(spark, folder: str) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from flowlens.llm import components, decontaminate, fmindex, lines, mixing, passages, quality, simhash
@@ -133,6 +135,27 @@ def test_fingerprints_at_the_radius_are_linked(spark):
     assert len(found) == 3
 
 
+@pytest.mark.parametrize("radius, bucket", [(2, simhash.BUCKET), (2, 20), (0, 20), (3, 20)])
+def test_crowded_and_sparse_parts_give_the_links_of_all_pairs(spark, radius, bucket):
+    random = Random(7)
+    prints = {random.getrandbits(64) for _ in range(200)}
+    for p in list(prints)[:40]:  # neighbours of up to 5 bits, most of which share their lower parts
+        prints |= {p ^ sum({1 << random.randrange(40, 64) for _ in range(random.randint(1, 5))}) for _ in range(10)}
+    df = spark.createDataFrame([(p - (1 << 64) if p >> 63 else p,) for p in prints], "fingerprint bigint")
+    pairs = [(a, b) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= radius]
+    expected = components.connected_components(spark.createDataFrame(
+        [tuple(p - (1 << 64) if p >> 63 else p for p in pair) for pair in pairs], "a bigint, b bigint"))
+    found = components.connected_components(simhash.near_fingerprints(df, radius, bucket))
+    assert set(found.collect()) == set(expected.collect())
+
+
+def test_few_unlike_fingerprints_are_compared(spark):
+    n = 200_000
+    prints = spark.range(n).select(F.xxhash64("id").alias("fingerprint"))
+    sizes = simhash.shared_parts(prints, 2).groupBy("bucket").count()
+    assert sizes.agg(F.sum(F.expr("count * (count - 1) / 2"))).first()[0] < n * n / 1_000_000
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(6, 60)] + [(7, 7), (None, 3)]
     got = dict(map(tuple, components.connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()))
