@@ -1,8 +1,8 @@
 """Isolation-forest detectors (clean, per protocol, two-stage with reranker) and their explanations.
 
-Each fit keeps its artefacts (scaler parameters, tree table, offset, reranker)
-in a per-session cache keyed by the table folder, because every explanation
-and triage job scores with the same fitted models.
+Fitted models are kept in the shared folder under the version of their tables
+and settings, because every explanation and triage job, in this session or a
+later one, scores with the same models.
 """
 
 from __future__ import annotations
@@ -15,13 +15,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions import labels
-from flowlens.models import gbt, iforest
+from flowlens.models import gbt, iforest, store
 from flowlens.operators import evaluate, features, sampling, scaling
 from flowlens.operators.common import sorted_top_k_structs, top_rows
 from flowlens.operators.scores import CUTOFF_PERCENTILE
 from flowlens.plans.labelled import labelled_flow_unify
-from flowlens.session import scratch_path
-from flowlens.sources.tables import input_version, read_table, table_path
+from flowlens.sources.tables import read_table, table_path
 
 SEED = 42
 
@@ -33,6 +32,7 @@ TOP_CANDIDATES = 350_000
 NEGATIVES = 350_000
 VALIDATION_SHARE = 0.25
 HOLDOUT_SHARE = 0.3
+RERANKER_ROWS = TWO_STAGE, TOP_CANDIDATES, NEGATIVES, VALIDATION_SHARE
 
 
 @dataclass
@@ -76,15 +76,9 @@ def fit_forest(train: DataFrame, feats: list[str], n_trees: int, psi: int, conta
                   {k: r["cutoff"] for k, r in levels.items()})
 
 
-_CACHE: dict = {}
-
-
-def _cached(name: str, spark: SparkSession, root: str, build):
-    """The model ``build`` fits, fitted anew for another session or changed tables."""
-    key = name, input_version(spark, root)
-    if key not in _CACHE:
-        _CACHE[key] = build()
-    return _CACHE[key]
+def _kept_forest(spark: SparkSession, root: str, name: str, settings, fit) -> Forest:
+    return store.kept(spark, root, name, settings, lambda path: save_forest(fit(), path),
+                      lambda path: load_forest(spark, path))
 
 
 # ---------- clean forest ----------
@@ -97,11 +91,11 @@ def benign_training_sample(spark: SparkSession, root: str, n: int = CLEAN["max_t
 
 
 def clean_forest(spark: SparkSession, root: str) -> Forest:
-    def build():
+    def fit():
         feats = features.clean_flow_features(labelled_flow_unify(spark, root))
         train = sampling.sample_exact(feats.where(F.col("clean_train") == 1), CLEAN["max_train"], "row_no", SEED)
         return fit_forest(train, features.CLEAN_FEATURES, CLEAN["n_trees"], CLEAN["psi"], CLEAN["contamination"])
-    return _cached("clean", spark, root, build)
+    return _kept_forest(spark, root, "clean-forest", CLEAN, fit)
 
 
 def isoforest_clean_train(spark: SparkSession, root: str) -> DataFrame:
@@ -146,10 +140,10 @@ def fit_protocol_forests(train: DataFrame) -> Forest:
 
 
 def per_protocol_forest(spark: SparkSession, root: str) -> Forest:
-    def build():
+    def fit():
         feats = features.per_protocol_features(labelled_flow_unify(spark, root))
         return fit_protocol_forests(protocol_training_rows(feats.where(F.col("label_bin") == 0)))
-    return _cached("per_protocol", spark, root, build)
+    return _kept_forest(spark, root, "protocol-forests", PER_PROTOCOL, fit)
 
 
 def isoforest_per_protocol(spark: SparkSession, root: str) -> DataFrame:
@@ -200,10 +194,9 @@ def per_protocol_forest_report(spark: SparkSession, root: str) -> DataFrame:
     """How well each protocol's forest finds malicious flows that neither it nor its threshold has seen.
 
     30 % of the rows of each model and class are held out. The models, their thresholds and the report are kept
-    below the checkpoint folder until the tables change.
+    in the shared folder until the tables change.
     """
-    def build():
-        base = scratch_path(spark, "protocol-report")
+    def make(base: str) -> None:
         feats = features.per_protocol_features(labelled_flow_unify(spark, root))
         sampling.quantile_split(feats, "row_no", ["model_key", "label_bin"], HOLDOUT_SHARE, SEED).withColumnRenamed(
             "__in", "held_out").write.parquet(f"{base}/rows")
@@ -218,30 +211,30 @@ def per_protocol_forest_report(spark: SparkSession, root: str) -> DataFrame:
         report = spark.read.parquet(f"{base}/report")
         forest.cutoffs = dict.fromkeys(forest.offsets, 0.0) | {r["model_key"]: r["threshold"] for r in report.collect()}
         save_forest(forest, f"{base}/models")
-        return report
-    return _cached("protocol_report", spark, root, build)
+
+    return store.kept(spark, root, "protocol-report", (PER_PROTOCOL, HOLDOUT_SHARE), make,
+                      lambda base: spark.read.parquet(f"{base}/report"))
 
 
 # ---------- two-stage forest + reranker ----------
 
 def two_stage_forest(spark: SparkSession, root: str) -> Forest:
-    def build():
+    def fit():
         feats = features.two_stage_features(labelled_flow_unify(spark, root))
         train = sampling.sample_exact(feats.where(F.col("label_bin") == 0), TWO_STAGE["max_train"], "row_no", SEED)
         return fit_forest(train, features.TWO_STAGE_FEATURES, TWO_STAGE["n_trees"], TWO_STAGE["psi"],
                           TWO_STAGE["contamination"])
-    return _cached("two_stage", spark, root, build)
+    return _kept_forest(spark, root, "two-stage-forest", TWO_STAGE, fit)
 
 
 def forest_scores(spark: SparkSession, root: str) -> DataFrame:
     """Two-stage features of every flow with its forest score and flag, scored once and kept as a table."""
-    def build():
-        path = scratch_path(spark, "forest-scores")
+    def make(path: str) -> None:
         feats = features.two_stage_features(labelled_flow_unify(spark, root))
         two_stage_forest(spark, root).score(feats).withColumn(
             "if_flag", (F.col("if_score") > 0).cast("int")).write.parquet(path)
-        return spark.read.parquet(path)
-    return _cached("forest_scores", spark, root, build)
+
+    return store.kept(spark, root, "forest-scores", TWO_STAGE, make, spark.read.parquet)
 
 
 def reranker_training_rows(scored: DataFrame, score_col: str = "if_score", seed: int = SEED,
@@ -269,13 +262,12 @@ def reranker_training_set(spark: SparkSession, root: str) -> DataFrame:
 
 def reranker_rows(spark: SparkSession, root: str) -> DataFrame:
     """The training and validation rows of the reranker with their features, kept as a table."""
-    def build():
-        path = scratch_path(spark, "reranker-rows")
+    def make(path: str) -> None:
         scored = forest_scores(spark, root)
         scored.join(reranker_training_rows(scored).select("row_no", "split"), on="row_no").withColumn(
             "validation", F.col("split") == "validation").write.parquet(path)
-        return spark.read.parquet(path)
-    return _cached("reranker_rows", spark, root, build)
+
+    return store.kept(spark, root, "reranker-rows", RERANKER_ROWS, make, spark.read.parquet)
 
 
 def classes(rows: DataFrame) -> set:
@@ -283,10 +275,11 @@ def classes(rows: DataFrame) -> set:
 
 
 def reranker(spark: SparkSession, root: str):
-    def build():
-        return gbt.fit(reranker_rows(spark, root), features.TWO_STAGE_FEATURES, "label_bin", seed=SEED,
-                       validation="validation", **RERANKER)
-    return _cached("reranker", spark, root, build)
+    def make(path: str) -> None:
+        gbt.save(gbt.fit(reranker_rows(spark, root), features.TWO_STAGE_FEATURES, "label_bin", seed=SEED,
+                         validation="validation", **RERANKER), path)
+
+    return store.kept(spark, root, "reranker", (RERANKER_ROWS, RERANKER), make, gbt.load)
 
 
 def two_stage_rerank(spark: SparkSession, root: str) -> DataFrame:
@@ -345,21 +338,24 @@ def append_precision_history(figures: DataFrame, path: str) -> None:
 
 
 def save_forest(forest: Forest, path: str) -> None:
-    """Everything that scoring needs, in a new folder: scaler parameters, trees and the settings of each model."""
+    """Everything that scoring needs, in a new folder: scaler parameters, settings, and the trees in a folder a model."""
+    spark = forest.params.sparkSession
     forest.params.write.parquet(f"{path}/scaler")
-    forest.trees.write.parquet(f"{path}/trees")
-    models = [(k, float(offset), float(forest.cutoffs[k]), forest.zeroed.get(k, []), forest.features, forest.key)
+    forest.trees.repartition("model_key").write.partitionBy("model_key").parquet(f"{path}/trees")
+    spark.createDataFrame([(forest.features, forest.key)], "features array<string>, key string").write.parquet(
+        f"{path}/inputs")
+    models = [(k, float(offset), float(forest.cutoffs[k]), forest.zeroed.get(k, []))
               for k, offset in forest.offsets.items()]
-    forest.params.sparkSession.createDataFrame(
-        models, "model string, offset double, cutoff double, zeroed array<string>, features array<string>, key string"
-    ).write.parquet(f"{path}/models")
+    spark.createDataFrame(models, "model string, offset double, cutoff double, zeroed array<string>").write.parquet(
+        f"{path}/models")
 
 
 def load_forest(spark: SparkSession, path: str) -> Forest:
     """The forest that :func:`save_forest` wrote; it gives the same scores."""
-    models = spark.read.parquet(f"{path}/models").collect()
-    return Forest(models[0]["features"], spark.read.parquet(f"{path}/scaler"), spark.read.parquet(f"{path}/trees"),
-                  {m["model"]: m["offset"] for m in models}, models[0]["key"],
+    inputs, models = spark.read.parquet(f"{path}/inputs").first(), spark.read.parquet(f"{path}/models").collect()
+    trees = spark.read.schema(iforest.TREE_SCHEMA).parquet(f"{path}/trees").select(*iforest.TREE_SCHEMA.names)
+    return Forest(inputs["features"], spark.read.parquet(f"{path}/scaler"), trees,
+                  {m["model"]: m["offset"] for m in models}, inputs["key"],
                   {m["model"]: m["zeroed"] for m in models if m["zeroed"]}, {m["model"]: m["cutoff"] for m in models})
 
 

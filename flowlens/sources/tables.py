@@ -31,11 +31,11 @@ def table_path(root: str, name: str) -> str:
 
 
 def input_version(spark: SparkSession, root: str, tables: tuple[str, ...] = ("cic_flows", "ctu_flows")) -> tuple:
-    """What tells a fitted model apart from one of another session or of changed tables: a key for keeping models."""
-    found = [root, spark.sparkContext.applicationId]
+    """What tells the tables in a folder apart from other ones and from themselves after a change."""
+    found = [root]
     for name in tables:
         files = spark.read.parquet(table_path(root, name)).select("_metadata.file_modification_time")
-        found += files.agg(F.count("*"), F.max("file_modification_time")).first()
+        found += files.agg(F.count("*"), F.unix_micros(F.max("file_modification_time"))).first()
     return tuple(found)
 
 
