@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from flowlens.functions import labels
 from flowlens.functions.protocols import static_code
 from flowlens.operators import evaluate, explain, features, histograms, scaling, scores
 from flowlens.plans.labelled import labelled_flow_unify, two_stage_features
-from flowlens.sources.tables import modified, read_table, table_path
+from flowlens.sources.tables import folder_names, modified, read_table, table_path
 
 
 def score_exports(spark: SparkSession, root: str) -> DataFrame:
@@ -27,7 +29,7 @@ def unmatched_score_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_merged_scores(merged: DataFrame, path: str) -> None:
-    merged.write.mode("overwrite").partitionBy("detector").parquet(path)
+    merged.write.partitionBy("detector").parquet(path)
 
 
 def _with_y(merged: DataFrame) -> DataFrame:
@@ -110,7 +112,7 @@ def host_threat_board(spark: SparkSession, root: str) -> DataFrame:
 
 def write_suspicious_rows(rows: DataFrame, path: str) -> None:
     """The rows for investigation as a CSV download (one folder, header line)."""
-    rows.write.mode("overwrite").option("header", True).csv(path)
+    rows.write.option("header", True).csv(path)
 
 
 def alert_board(spark: SparkSession, root: str, n: int = 200) -> DataFrame:
@@ -118,16 +120,17 @@ def alert_board(spark: SparkSession, root: str, n: int = 200) -> DataFrame:
 
 
 def cached_alert_board(spark: SparkSession, root: str, cache_dir: str, n: int = 200) -> DataFrame:
-    """The alert board, reused from ``cache_dir`` only while the cache is newer than the scores.
+    """The alert board, reused from ``cache_dir`` until the scores change.
 
-    The cache is keyed by the board size, so a larger request never reads a
-    smaller cached board.
+    Every board has a folder of its own, named by its size and the time of the scores, so a larger request never
+    reads a smaller board and nothing is overwritten.
     """
-    path = f"{cache_dir}/alert_board_n{n}"
-    written = modified(spark, f"{path}/_SUCCESS")
-    if written is not None and written >= modified(spark, table_path(root, "score_exports")):
-        return spark.read.parquet(path)
-    alert_board(spark, root, n).write.mode("overwrite").parquet(path)
+    name = f"alert_board_n{n}-{modified(spark, table_path(root, 'score_exports'))}-"
+    for found in folder_names(spark, cache_dir):
+        if found.startswith(name) and modified(spark, f"{cache_dir}/{found}/_SUCCESS") is not None:
+            return spark.read.parquet(f"{cache_dir}/{found}")
+    path = f"{cache_dir}/{name}{uuid.uuid4().hex[:12]}"
+    alert_board(spark, root, n).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -154,7 +157,7 @@ def convert_scores_to_parquet(spark: SparkSession, src: str, dst: str) -> int:
     table = read_table(spark, src).select(
         F.col("row_no").cast("bigint"), F.col("detector").cast("string"), F.col("if_score").cast("double"),
         F.col("if_flag").cast("int"), F.col("rerank_score").cast("double"), F.col("scored_at").cast("timestamp"))
-    table.write.mode("overwrite").parquet(dst)
+    table.write.parquet(dst)
     n_in, n_out = read_table(spark, src).count(), spark.read.parquet(dst).count()
     if n_in != n_out:
         raise RuntimeError(f"converted {n_out} rows, expected {n_in}")

@@ -26,7 +26,7 @@ def labelled_flow_unify(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_unified_table(unified: DataFrame, path: str) -> None:
-    unified.write.mode("overwrite").parquet(path)
+    unified.write.parquet(path)
 
 
 def canonical_role_projection(spark: SparkSession, root: str) -> DataFrame:
@@ -179,7 +179,7 @@ def robust_scaler_fit(spark: SparkSession, root: str) -> DataFrame:
 def write_scaler_table(params: DataFrame, path: str, feature_set: str, version: str) -> None:
     """Store scaler parameters keyed by feature-set name and version (partitioned folders)."""
     (params.withColumn("feature_set", F.lit(feature_set)).withColumn("version", F.lit(version))
-     .write.mode("overwrite").partitionBy("feature_set", "version").parquet(path))
+     .write.partitionBy("feature_set", "version").parquet(path))
 
 
 def robust_scaled_features(spark: SparkSession, root: str) -> DataFrame:

@@ -39,7 +39,7 @@ def write_line_quarantine(packet_lines: DataFrame, path: str) -> None:
 
 
 def write_flow_table(flow_df: DataFrame, path: str) -> None:
-    flow_df.write.mode("overwrite").parquet(path)
+    flow_df.write.parquet(path)
 
 
 def flow_basic_features(spark: SparkSession, root: str) -> DataFrame:
@@ -48,7 +48,7 @@ def flow_basic_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_feature_table(feature_df: DataFrame, path: str) -> None:
-    feature_df.write.mode("overwrite").parquet(path)
+    feature_df.write.parquet(path)
 
 
 def transport_packet_view(spark: SparkSession, root: str) -> DataFrame:

@@ -106,9 +106,12 @@ def upload_summary(verdicts: DataFrame) -> DataFrame:
                          .when(F.col("n_suspicious") > 0, UPLOAD_BY_FOREST).otherwise(UPLOAD_CLEAN).alias("upload_verdict"))
 
 
-def upload_triage_report(spark: SparkSession, root: str) -> DataFrame:
-    """The suspicious lines of all uploads with their original cells, scores, verdict and reasons."""
-    verdicts = upload_verdicts(spark, root)
+def upload_triage_report(spark: SparkSession, root: str, verdicts: DataFrame | None = None) -> DataFrame:
+    """The suspicious lines of all uploads with their original cells, scores, verdict and reasons.
+
+    ``verdicts`` are those of :func:`upload_verdicts`, if they are at hand.
+    """
+    verdicts = verdicts or upload_verdicts(spark, root)
     lines = read_table(spark, table_path(root, "flow_uploads"))
     summary = upload_summary(verdicts).select("upload_name", "upload_verdict")
     if few_uploads(lines):

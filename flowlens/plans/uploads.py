@@ -87,14 +87,14 @@ def upload_flow_reasons(spark: SparkSession, root: str) -> DataFrame:
 def analyst_report(reasons: DataFrame, verdicts: DataFrame) -> DataFrame:
     """One report line per suspicious flow: 'upload line N: verdict — reason, reason'."""
     sus = verdicts.where(F.col("verdict").startswith("Suspicious"))
-    j = sus.join(reasons, on=["upload_row", "upload_name"], how="inner")
+    j = sus.join(reasons.select("upload_row", "reasons"), on="upload_row")
     line = F.concat_ws("", F.col("upload_name"), F.lit(" line "), F.col("line_no").cast("string"), F.lit(": "),
                        F.col("verdict"), F.lit(" - "), F.concat_ws(", ", "reasons"))
     return j.select("upload_row", "upload_name", "line_no", "verdict", line.alias("report_line"))
 
 
 def write_analyst_report(report: DataFrame, path: str) -> None:
-    report.write.mode("overwrite").partitionBy("upload_name").option("header", True).csv(path)
+    report.write.partitionBy("upload_name").option("header", True).csv(path)
 
 
 def upload_row_cap(spark: SparkSession, root: str, cap: int = UPLOAD_ROW_CAP, seed: int = 42) -> DataFrame:
