@@ -67,6 +67,17 @@ def test_outliers_score_higher_and_each_protocol_has_its_own(spark, tmp_path):
     assert share == pytest.approx(0.01, abs=0.003)
 
 
+def test_trees_do_not_depend_on_how_they_are_dealt(spark, monkeypatch):
+    rng = np.random.default_rng(13)
+    rows = pd.DataFrame(rng.normal(size=(500, 2)), columns=["a", "b"]).assign(row_no=np.arange(500))
+    found = []
+    for groups in (2, 7):
+        monkeypatch.setattr(iforest, "TREE_GROUPS", groups)
+        found.append(sorted(iforest.fit(spark.createDataFrame(rows), ["a", "b"], n_trees=7, psi=64).collect()))
+    assert found[0] == found[1]
+    assert [r["tree_id"] for r in found[0]] == list(range(7)) and len({tuple(r["threshold"]) for r in found[0]}) == 7
+
+
 def test_boosted_trees_find_the_feature_that_decides(spark):
     rng = np.random.default_rng(12)
     rows = pd.DataFrame(rng.normal(size=(1500, 3)), columns=["a", "b", "c"])
