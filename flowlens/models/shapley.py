@@ -17,8 +17,11 @@ from pyspark.sql import types as T
 
 from flowlens.session import scratch_path, ship_library
 
-# Leaves handled at once; bounds the memory of a task.
+# Leaves and rows handled at once; they bound the memory of a task.
 LEAVES = 512
+ROWS = 1024
+# Tasks that share the background's rows.
+TASKS = 16
 
 
 def leaf_boxes(model: GBTClassificationModel, spark):
@@ -55,15 +58,73 @@ def leaf_boxes(model: GBTClassificationModel, spark):
     return feature, low, high, np.array([value for _, value in leaves])
 
 
-def _inside(x, feature, low, high):
-    """Per row and leaf a number whose bit k says that the row lies in the leaf's interval k."""
+class Intervals:
+    """The intervals of some leaves, by the bins that their borders part each feature into.
+
+    A row's bin per feature tells at once in which intervals of all leaves it lies. A value that isn't a number lies above
+    every border, as in the trees.
+    """
+
+    def __init__(self, feature, low, high):
+        import numpy as np
+
+        self.leaves, self.cells = len(feature), 1 << feature.shape[1]
+        kind = np.min_scalar_type(self.cells - 1)
+        powers = 1 << np.arange(feature.shape[1])
+        self.always = ((feature < 0) * powers).sum(axis=1).astype(kind)
+        self.tables = []
+        for f in np.unique(feature[feature >= 0]).tolist():
+            borders = np.unique(np.concatenate([low[feature == f], high[feature == f]]))
+            borders = borders[np.isfinite(borders)]
+            table = np.zeros((len(borders) + 1, self.leaves), kind)
+            place = np.arange(len(borders) + 1)[:, None]
+            for k in range(feature.shape[1]):
+                own = np.flatnonzero(feature[:, k] == f)
+                above = np.searchsorted(borders, low[own, k], side="right")
+                table[:, own] |= ((place >= above) & (place <= np.searchsorted(borders, high[own, k]))).astype(kind) << kind.type(k)
+            self.tables.append((f, borders, table))
+
+    def cells_of(self, x):
+        """Per row and leaf the place of its cell; bit k of a cell says that the row lies in the leaf's interval k."""
+        import numpy as np
+
+        bits = np.tile(self.always, (len(x), 1))
+        for f, borders, table in self.tables:
+            bits |= table[np.searchsorted(borders, x[:, f])]
+        return bits + np.arange(self.leaves) * self.cells
+
+
+def _parts(feature, low, high):
+    return [(part, Intervals(feature[part], low[part], high[part]))
+            for part in (slice(i, i + LEAVES) for i in range(0, len(feature), LEAVES))]
+
+
+def _seen(background: DataFrame, boxes, features: list[str]):
+    """[leaf, cell]: how many background rows lie there. Tasks count their own rows, and Spark adds the counts up."""
     import numpy as np
+    import pandas as pd
 
-    bits = np.zeros((len(x), len(feature)), dtype=np.int64)
-    for k in range(feature.shape[1]):
-        v = x[:, feature[:, k]]
-        bits |= ((feature[:, k] < 0) | ((v > low[:, k]) & (v <= high[:, k]))).astype(np.int64) << k
-    return bits
+    shared = background.sparkSession.sparkContext.broadcast(boxes)
+    cells = 1 << boxes[0].shape[1]
+
+    def count(batches):
+        parts, found = _parts(*shared.value), None
+        for batch in batches:
+            x = batch[features].to_numpy(dtype=float)
+            found = found or [np.zeros(own.leaves * cells, np.int64) for _, own in parts]
+            for start in range(0, len(x), ROWS):
+                for total, (_, own) in zip(found, parts):
+                    total += np.bincount(own.cells_of(x[start:start + ROWS]).ravel(), minlength=len(total))
+        if found:
+            yield pd.DataFrame({"part": range(len(found)), "seen": [total.tobytes() for total in found]})
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(own, np.int64) for own in rows["seen"])
+        return pd.DataFrame({"part": rows["part"][:1], "seen": [total.tobytes()]})
+
+    spread = background.select(*features).repartition(TASKS)
+    counts = spread.mapInPandas(count, "part int, seen binary").groupBy("part").applyInPandas(add, "part int, seen binary")
+    return np.concatenate([np.frombuffer(r["seen"], np.int64) for r in sorted(counts.collect())]).reshape(-1, cells)
 
 
 def _shares(width: int):
@@ -95,32 +156,24 @@ def explain(rows: DataFrame, background: DataFrame, model: GBTClassificationMode
     import pandas as pd
 
     spark = rows.sparkSession
-    feature, low, high, value = leaf_boxes(model, spark)
-    z = background.select(*features).toPandas().to_numpy(dtype=float)
-    cells = 1 << feature.shape[1]
-    seen = np.zeros((len(feature), cells), dtype=np.int32)
-    for start in range(0, len(feature), LEAVES):
-        part = slice(start, start + LEAVES)
-        for i, column in enumerate(_inside(z, feature[part], low[part], high[part]).T):
-            seen[start + i] = np.bincount(column, minlength=cells)
-    shared = spark.sparkContext.broadcast((feature, low, high, value, seen))
+    ship_library(spark)
+    *boxes, value = leaf_boxes(model, spark)
+    shared = spark.sparkContext.broadcast((boxes, value, _seen(background, boxes, features)))
 
     def run(batches):
-        feature, low, high, value, seen = shared.value
-        shares = _shares(feature.shape[1])
+        boxes, value, seen = shared.value
+        feature, n = boxes[0], seen[0].sum()
+        parts, shares = _parts(*boxes), _shares(feature.shape[1])
         for batch in batches:
             x = batch[features].to_numpy(dtype=float)
             phi = np.zeros((len(x), len(features)))
-            for start in range(0, len(feature), LEAVES):
-                part = slice(start, start + LEAVES)
-                bits = _inside(x, feature[part], low[part], high[part])
-                leaf = np.arange(bits.shape[1])
-                for k in range(feature.shape[1]):
-                    gain = (seen[part] @ shares[:, :, k].T) * value[part, None] / len(z)
-                    owner = feature[part, k, None] == np.arange(len(features))
-                    phi += gain[leaf, bits] @ owner
+            for part, own in parts:
+                gains = [((seen[part] @ shares[:, :, k].T) * value[part, None] / n).ravel() for k in range(feature.shape[1])]
+                for start in range(0, len(x), ROWS):
+                    cells = own.cells_of(x[start:start + ROWS])
+                    for k, gain in enumerate(gains):
+                        phi[start:start + ROWS] += gain[cells] @ (feature[part, k, None] == np.arange(len(features))).astype(float)
             yield batch.assign(**{out: pd.Series(list(phi), index=batch.index)})
 
-    ship_library(spark)
     schema = T.StructType(rows.schema.fields + [T.StructField(out, T.ArrayType(T.DoubleType()))])
     return rows.mapInPandas(run, schema)

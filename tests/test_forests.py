@@ -127,3 +127,10 @@ def test_captured_conversations_get_a_verdict(spark, data_root):
     expected = np.where(scan["rerank_score"] >= 0.3, "Suspicious (reranker)",
                         np.where(scan["if_score"] >= cutoff, "Suspicious (IF anomaly)", "Benign"))
     assert (scan["verdict"] == expected).all()
+
+
+def test_every_value_lies_in_one_leaf_of_a_tree():
+    """As in the trees, minus infinity lies below every border, and what isn't a number above."""
+    leaves = shapley.Intervals(np.array([[0], [0]]), np.array([[-np.inf], [1.0]]), np.array([[1.0], [np.inf]]))
+    cells = leaves.cells_of(np.array([[-np.inf], [1.0], [2.0], [np.nan]]))
+    assert (cells - [0, 2]).tolist() == [[1, 0], [1, 0], [0, 1], [0, 1]]
