@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,3 +87,13 @@ def test_old_seconds_leave_the_state():
     flow = {"settled": 0, "seconds": [10, 12, 20, 21], "end": 0}
     packet_flows.settle(flow, 20_500_000)
     assert flow["seconds"] == [12, 20, 21] and flow["settled"] == 4 and flow["squares"] == 69
+
+
+def test_lines_of_many_keys_are_summed_up_at_once():
+    minute = 60_000_000
+    rows = [("a", 40 * minute, 5.0, 3), ("b", 0, 1.0, 2), ("a", 0, None, 1), ("a", minute, 2.0, 4), ("a", minute, 3.0, 2)]
+    lines = pd.DataFrame([(ip, "z", 1.0, 2.0, "TCP", us, length, no, "f") for ip, us, length, no in rows],
+                         columns=[*FLOW_KEY, "us", "length", "No", "Source_File"])
+    found = sorted((key[0], flow["start"], flow["lines"], flow["sized"], flow["bytes"], flow["seconds"])
+                   for key, flow in packet_flows.flows_of(lines))
+    assert found == [("a", 0, 3, 2, 5.0, [0, 60]), ("a", 40 * minute, 1, 1, 5.0, [2400]), ("b", 0, 1, 1, 1.0, [0])]
