@@ -106,3 +106,16 @@ def test_uploads_are_judged_by_the_balanced_classifier(spark, data_root, monkeyp
     assert 0 < counts["malicious"].sum() < counts["lines"].sum()
     report = {(r["class"], r["metric"]): r["value"] for r in classifiers.balanced_gbt_train(spark, folder).collect()}
     assert report["all", "roc_auc"] > 0.7
+
+
+def test_rows_out_of_one_task_are_spread_before_a_forest_is_fitted(spark, monkeypatch):
+    grow, found = iforest.fit, []
+
+    def fit(train, *settings):
+        found.append(train.rdd.getNumPartitions())
+        return grow(train, *settings)
+
+    monkeypatch.setattr(iforest, "fit", fit)
+    rows = spark.range(100).select(F.col("id").alias("row_no"), F.col("id").cast("double").alias("a"))
+    forests.fit_forest(rows.coalesce(1), ["a"], 4, 16, 0.1)
+    assert found == [iforest.TREE_GROUPS]
