@@ -119,3 +119,18 @@ def test_rows_out_of_one_task_are_spread_before_a_forest_is_fitted(spark, monkey
     rows = spark.range(100).select(F.col("id").alias("row_no"), F.col("id").cast("double").alias("a"))
     forests.fit_forest(rows.coalesce(1), ["a"], 4, 16, 0.1)
     assert found == [iforest.TREE_GROUPS]
+
+
+def test_rows_are_computed_once_for_a_forest(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for rows in batches:
+            computed.add(len(rows))
+            yield rows
+
+    rows = spark.range(400).selectExpr("id as row_no", "cast(id % 37 as double) as a").mapInPandas(
+        seen, "row_no long, a double")
+    forest = forests.fit_on_sample(rows, ["a"], 100, n_trees=4, psi=16, contamination=0.1)
+    assert computed.value == 400
+    assert forest.trees.count() == 4
